@@ -1,0 +1,28 @@
+"""Column functions that normalise text before it is encoded."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MISSING_TEXT = "NA"
+
+# Characters at or below U+0020: space, tab and the other control characters.
+_EDGE = r"[\x{0000}-\x{0020}]"
+
+
+def strip_edges(text: Column | str) -> Column:
+    """Remove leading and trailing characters at or below U+0020."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(text, rf"^{_EDGE}+|{_EDGE}+$", "")
+
+
+def fill_text(text: Column | str) -> Column:
+    """Strip edge characters, then map null or empty text to ``NA``.
+
+    Case, inner spacing and all other characters are kept, so ``Mall`` and
+    ``mall`` stay different values.
+    """
+    stripped = strip_edges(text)
+    return F.when(stripped.isNull() | (stripped == ""), F.lit(MISSING_TEXT)).otherwise(stripped)
+
