@@ -100,3 +100,15 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     fs.mkdirs(jpath)
+
+
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` as Parquet and return the table read back.
+
+    Used where several passes (encoder fits, model training) read the same
+    expensive result: the lineage is cut at a shared folder, later passes
+    read only the columns they need, and a lost executor does not force the
+    whole upstream plan to be recomputed.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
