@@ -95,7 +95,7 @@ def lookup_join(
 
     if fits_broadcast(dim_r, limit):
         return join(fact, F.broadcast(dim_r))
-    if len(rkeys) != 1:
+    if len(rkeys) != 1 or fact.isStreaming:
         return join(fact, dim_r)
     return _split_hot_keys(fact, dim_r, rkeys[0], join, limit, hot_share)
 
