@@ -96,3 +96,12 @@ def units_price_rollup(sales: DataFrame) -> DataFrame:
             F.avg("item_price").alias("avg_item_price"),
         )
     )
+
+
+PARTIAL_KEY = [*MONTHLY_KEYS, *FIXED_ATTRIBUTES, "item_name"]
+
+
+def combine_partials(partials: DataFrame) -> DataFrame:
+    """Merge partial measures that share the same partial key (for incremental updates)."""
+    return partials.groupBy(*PARTIAL_KEY).agg(
+        *[merge(name).alias(name) for name, _, merge in _PARTIALS])
