@@ -1,12 +1,16 @@
 """Enrichment of sales lines with shop, item, category and day attributes.
 
-The eight lookups of the rich table are left joins on one key each.  Lookups
-that share a key are first combined into one dimension with a full outer
-join, which preserves left-join semantics exactly: for a key, the fact row is
-repeated once per combination of matching rows across the lookups, and a
-lookup without the key contributes nulls.  The fact table then meets three
-dimensions (shop, item, day) instead of eight, each broadcast when its
-checked size allows.
+The eight lookups of the rich table are left joins on one key each: a line
+is repeated once per combination of matching lookup rows, and a lookup
+without the key contributes nulls.  Lookups that share a key are first
+combined into one dimension with a full outer join, which keeps exactly that
+multiplicity, so every sales line meets three dimensions (shop, item, day)
+instead of eight: three hash probes per line rather than eight, which is
+what counts when the sales lines outnumber the lookups by orders of
+magnitude.  The sizes of the three dimensions are checked in one bounded
+job; a dimension within the broadcast limit becomes a hash lookup inside the
+scan's pipeline (no shuffle of the sales lines), and a larger one is joined
+by shuffle with its hot keys split off (see :mod:`shoplens.operators.joins`).
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.categories import relabel_category
 from shoplens.functions.dates import parse_sale_day
-from shoplens.operators.joins import DEFAULT_LIMIT, BroadcastLimit, lookup_join
+from shoplens.operators.joins import DEFAULT_LIMIT, BroadcastLimit, fits_broadcast_all, lookup_join
 from shoplens.sources.tables import Tables
 
 RICH_COLUMNS = [
@@ -106,19 +110,17 @@ def day_dimension(holiday_calendar: DataFrame, usd_rates: DataFrame) -> DataFram
     return cal.join(fx, "day", "full_outer")
 
 
-def enrich(
-    sales: DataFrame,
-    shops: DataFrame,
-    items: DataFrame,
-    days: DataFrame,
-    limit: BroadcastLimit = DEFAULT_LIMIT,
-) -> DataFrame:
-    """The 18-column rich table from already-filtered sales lines and the three dimensions."""
-    dated = sales.withColumn("sale_day", parse_sale_day("date"))
-    out = lookup_join(dated, shops.select("shop_id", "shop_type", "shop_name", "city_name", "lat", "long"),
-                      "shop_id", limit)
-    out = lookup_join(out, items.select("item_id", "item_name", "item_category_name"), "item_id", limit)
-    out = lookup_join(out, days, {"sale_day": "day"}, limit)
+def enrich(sales: DataFrame, lookups: list[tuple[DataFrame, str | dict[str, str]]],
+           limit: BroadcastLimit = DEFAULT_LIMIT) -> DataFrame:
+    """The 18-column rich table from positive sales lines and (dimension, key) pairs.
+
+    A key given as a mapping joins a fact column (such as the parsed day) to a
+    differently named dimension column.
+    """
+    out = sales.withColumn("sale_day", parse_sale_day("date"))
+    small = fits_broadcast_all([dim for dim, _ in lookups], limit)
+    for (dim, on), fits in zip(lookups, small):
+        out = lookup_join(out, dim, on, limit, small=fits)
     return out.select(
         "date_block_num",
         F.col("sale_day").alias("date"),
@@ -143,7 +145,10 @@ def rich_sales(tables: Tables, limit: BroadcastLimit = DEFAULT_LIMIT,
     """
     sales = tables.daily_sales if sales is None else sales
     cats = fix_categories(tables.item_categories) if fixed_categories is None else fixed_categories
-    shops = shop_dimension(tables.shop_profiles, tables.shop_cities, tables.shop_coords)
-    items = item_dimension(tables.item_catalog, tables.item_names_en, cats)
-    days = day_dimension(tables.holiday_calendar, tables.usd_rates)
-    return enrich(positive_sales(sales), shops, items, days, limit)
+    lookups = [
+        (shop_dimension(tables.shop_profiles, tables.shop_cities, tables.shop_coords), "shop_id"),
+        (item_dimension(tables.item_catalog, tables.item_names_en, cats)
+         .select("item_id", "item_name", "item_category_name"), "item_id"),
+        (day_dimension(tables.holiday_calendar, tables.usd_rates), {"sale_day": "day"}),
+    ]
+    return enrich(positive_sales(sales), lookups, limit)

@@ -57,6 +57,21 @@ def fits_broadcast(df: DataFrame, limit: BroadcastLimit = DEFAULT_LIMIT) -> bool
     return n <= limit.max_rows and b <= limit.max_bytes
 
 
+def fits_broadcast_all(dfs: list[DataFrame], limit: BroadcastLimit = DEFAULT_LIMIT) -> list[bool]:
+    """:func:`fits_broadcast` for several tables at once, in a single bounded job."""
+    if not dfs:
+        return []
+    probes = [
+        df.limit(limit.max_rows + 1)
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(_row_width(df)).alias("b"))
+        .select(F.lit(i).alias("i"), "n", "b")
+        for i, df in enumerate(dfs)
+    ]
+    rows = {r["i"]: r for r in reduce(DataFrame.unionByName, probes).collect()}
+    return [rows[i]["n"] <= limit.max_rows and (rows[i]["b"] or 0) <= limit.max_bytes
+            for i in range(len(dfs))]
+
+
 def _key_cond(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]]) -> Column:
     return reduce(lambda a, b: a & b, [left[lk] == right[rk] for lk, rk in keys])
 
@@ -67,6 +82,7 @@ def lookup_join(
     on: str | list[str] | dict[str, str],
     limit: BroadcastLimit = DEFAULT_LIMIT,
     hot_share: float = HOT_KEY_SHARE,
+    small: bool | None = None,
 ) -> DataFrame:
     """Left outer equi-join of ``fact`` with ``dim``, keeping the fact's columns first.
 
@@ -74,6 +90,7 @@ def lookup_join(
     to dimension columns.  Dimension key columns are dropped from the result.
     A fact row with a null or unmatched key keeps null dimension attributes;
     a key that ``k`` dimension rows share yields ``k`` copies of its fact rows.
+    ``small`` passes the outcome of an earlier size check of ``dim``.
     """
     if isinstance(on, str):
         on = {on: on}
@@ -93,7 +110,9 @@ def lookup_join(
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.join(right, _key_cond(left, right, rkeys), "left").select(out_cols)
 
-    if fits_broadcast(dim_r, limit):
+    if small is None:
+        small = fits_broadcast(dim_r, limit)
+    if small:
         return join(fact, F.broadcast(dim_r))
     if len(rkeys) != 1 or fact.isStreaming:
         return join(fact, dim_r)

@@ -28,19 +28,19 @@ MONTHLY_COLUMNS = [
 
 # Partial measures: (name, aggregate over rich rows, how partials merge).
 _PARTIALS = [
-    ("min_date", F.min("date"), F.min),
-    ("max_date", F.max("date"), F.max),
-    ("holidays", F.sum("holiday"), F.sum),
-    ("weekend_sales", F.sum("weekend"), F.sum),
-    ("doy_sum", F.sum("dayofyear"), F.sum),
-    ("doy_n", F.count("dayofyear"), F.sum),
-    ("woy_sum", F.sum("weekofyear"), F.sum),
-    ("woy_n", F.count("weekofyear"), F.sum),
-    ("rate_sum", F.sum("usd_rate"), F.sum),
-    ("rate_n", F.count("usd_rate"), F.sum),
-    ("price_sum", F.sum("item_price"), F.sum),
-    ("price_n", F.count("item_price"), F.sum),
-    ("item_cnt_month", F.sum("item_cnt_day"), F.sum),
+    ("min_date", F.min, "date", F.min),
+    ("max_date", F.max, "date", F.max),
+    ("holidays", F.sum, "holiday", F.sum),
+    ("weekend_sales", F.sum, "weekend", F.sum),
+    ("doy_sum", F.sum, "dayofyear", F.sum),
+    ("doy_n", F.count, "dayofyear", F.sum),
+    ("woy_sum", F.sum, "weekofyear", F.sum),
+    ("woy_n", F.count, "weekofyear", F.sum),
+    ("rate_sum", F.sum, "usd_rate", F.sum),
+    ("rate_n", F.count, "usd_rate", F.sum),
+    ("price_sum", F.sum, "item_price", F.sum),
+    ("price_n", F.count, "item_price", F.sum),
+    ("item_cnt_month", F.sum, "item_cnt_day", F.sum),
 ]
 
 
@@ -51,7 +51,7 @@ def _mean(total: str, n: str):
 def monthly_partials(rich: DataFrame) -> DataFrame:
     """Mergeable partial measures per (key, fixed attributes, item name)."""
     return rich.groupBy(*MONTHLY_KEYS, *FIXED_ATTRIBUTES, "item_name").agg(
-        *[agg.alias(name) for name, agg, _ in _PARTIALS]
+        *[agg(source).alias(name) for name, agg, source, _ in _PARTIALS]
     )
 
 
@@ -59,7 +59,7 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     """Merge partial measures to one row per key, picking any one item name."""
     return partials.groupBy(*MONTHLY_KEYS, *FIXED_ATTRIBUTES).agg(
         F.min("item_name").alias("item_name"),
-        *[merge(name).alias(name) for name, _, merge in _PARTIALS],
+        *[merge(name).alias(name) for name, _, _, merge in _PARTIALS],
     )
 
 
@@ -104,4 +104,4 @@ PARTIAL_KEY = [*MONTHLY_KEYS, *FIXED_ATTRIBUTES, "item_name"]
 def combine_partials(partials: DataFrame) -> DataFrame:
     """Merge partial measures that share the same partial key (for incremental updates)."""
     return partials.groupBy(*PARTIAL_KEY).agg(
-        *[merge(name).alias(name) for name, _, merge in _PARTIALS])
+        *[merge(name).alias(name) for name, _, _, merge in _PARTIALS])
