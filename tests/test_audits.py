@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same_rows, duck_rows
+from oracle import assert_same_rows, duck_rows
 
 from shoplens.plans import audits
 from shoplens.plans import audits_sql as A

@@ -1,7 +1,7 @@
 import math
 
 import pytest
-from conftest import assert_same_rows, duck_rows
+from oracle import assert_same_rows, duck_rows
 from murmur import bucket, murmur3_bytewise_tail, murmur3_standard
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array

@@ -2,7 +2,7 @@ import math
 import random
 
 import pytest
-from conftest import assert_same_rows, duck_rows
+from oracle import assert_same_rows, duck_rows
 
 from shoplens.operators.quantiles import exact_quantiles
 from shoplens.plans import reports

@@ -1,7 +1,8 @@
 import datetime as dt
 
 import pytest
-from conftest import assert_same_rows, duck_rows, fresh_dir, write_tables
+from conftest import fresh_dir, write_tables
+from oracle import assert_same_rows, duck_rows
 from pyspark.sql import functions as F
 
 from shoplens.plans import sales
