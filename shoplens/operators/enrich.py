@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.categories import relabel_category
 from shoplens.functions.dates import parse_sale_day
 from shoplens.operators.joins import DEFAULT_LIMIT, BroadcastLimit, fits_broadcast_all, lookup_join
+from shoplens.operators.rollup import attach_attributes, line_partials
 from shoplens.sources.tables import Tables
 
 RICH_COLUMNS = [
@@ -134,6 +135,53 @@ def enrich(sales: DataFrame, lookups: list[tuple[DataFrame, str | dict[str, str]
     )
 
 
+def _lookups(tables: Tables, fixed_categories: DataFrame | None):
+    cats = fix_categories(tables.item_categories) if fixed_categories is None else fixed_categories
+    shops = shop_dimension(tables.shop_profiles, tables.shop_cities, tables.shop_coords)
+    items = item_dimension(tables.item_catalog, tables.item_names_en, cats).select(
+        "item_id", "item_name", "item_category_name")
+    days = day_dimension(tables.holiday_calendar, tables.usd_rates)
+    return shops, items, days
+
+
+def monthly_sales(tables: Tables, limit: BroadcastLimit = DEFAULT_LIMIT,
+                  sales: DataFrame | None = None,
+                  fixed_categories: DataFrame | None = None) -> DataFrame:
+    """The monthly table straight from sales lines, equal to rolling up :func:`rich_sales`.
+
+    The day lookups join the lines (they change the measures); the lines are
+    then aggregated on the numeric keys and only the aggregated rows meet the
+    shop and item attributes (see :func:`shoplens.operators.rollup.attach_attributes`).
+    """
+    sales = tables.daily_sales if sales is None else sales
+    lines = dated_lines(tables, sales, limit)
+    return attach_monthly_attributes(tables, line_partials(lines), limit, fixed_categories)
+
+
+def dated_lines(tables: Tables, sales: DataFrame, limit: BroadcastLimit = DEFAULT_LIMIT) -> DataFrame:
+    """Positive sales lines with the parsed day, its date parts and the day lookups."""
+    days = day_dimension(tables.holiday_calendar, tables.usd_rates)
+    small = fits_broadcast_all([days], limit)[0]
+    lines = lookup_join(positive_sales(sales).withColumn("sale_day", parse_sale_day("date")),
+                        days, {"sale_day": "day"}, limit, small=small)
+    return lines.select(
+        "date_block_num", "shop_id", "item_id", F.col("sale_day").alias("date"), "holiday",
+        "weekend", F.dayofyear("sale_day").alias("dayofyear"),
+        F.weekofyear("sale_day").alias("weekofyear"), "item_cnt_day", "item_price", "usd_rate")
+
+
+def attach_monthly_attributes(tables: Tables, partials: DataFrame,
+                              limit: BroadcastLimit = DEFAULT_LIMIT,
+                              fixed_categories: DataFrame | None = None) -> DataFrame:
+    """The monthly table from per-key partial measures and the shop and item lookups."""
+    shops, items, _ = _lookups(tables, fixed_categories)
+
+    def join(fact, dim, key):
+        return lookup_join(fact, dim, key, limit)
+
+    return attach_attributes(partials, shops, items, join)
+
+
 def rich_sales(tables: Tables, limit: BroadcastLimit = DEFAULT_LIMIT,
                sales: DataFrame | None = None,
                fixed_categories: DataFrame | None = None) -> DataFrame:
@@ -144,11 +192,6 @@ def rich_sales(tables: Tables, limit: BroadcastLimit = DEFAULT_LIMIT,
     (for instance with the table the category fix job wrote).
     """
     sales = tables.daily_sales if sales is None else sales
-    cats = fix_categories(tables.item_categories) if fixed_categories is None else fixed_categories
-    lookups = [
-        (shop_dimension(tables.shop_profiles, tables.shop_cities, tables.shop_coords), "shop_id"),
-        (item_dimension(tables.item_catalog, tables.item_names_en, cats)
-         .select("item_id", "item_name", "item_category_name"), "item_id"),
-        (day_dimension(tables.holiday_calendar, tables.usd_rates), {"sale_day": "day"}),
-    ]
+    shops, items, days = _lookups(tables, fixed_categories)
+    lookups = [(shops, "shop_id"), (items, "item_id"), (days, {"sale_day": "day"})]
     return enrich(positive_sales(sales), lookups, limit)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import enrich as E
 from shoplens.operators.joins import lookup_join
-from shoplens.operators.rollup import monthly_rollup, units_price_rollup
+from shoplens.operators.rollup import units_price_rollup
 from shoplens.sources.schemas import MONTHLY_KEYS
 from shoplens.sources.tables import Tables
 
@@ -22,8 +22,13 @@ def rich_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The 22-column monthly table of the tables in ``folder``, as a lazy plan."""
-    return monthly_rollup(rich_table(spark, folder))
+    """The 22-column monthly table of the tables in ``folder``, as a lazy plan.
+
+    It equals rolling up :func:`rich_table`, but aggregates the sales lines
+    before the shop and item attributes attach, so the large shuffle carries
+    only numbers.
+    """
+    return E.monthly_sales(Tables(spark, folder))
 
 
 def monthly_units_price(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """A monthly table kept current by merging batches of new sales lines.
 
 The store keeps mergeable partial measures (sums, counts, first and last
-day) per month, shop, item and fixed attributes, so a batch of lines, late
-ones for past months included, is folded in without rereading old lines.
-Only the months a batch touches are rewritten.
+day) per month, shop and item, so a batch of lines, late ones for past
+months included, is folded in without rereading old lines.  Only the months
+a batch touches are rewritten.  Shop and item attributes attach when the
+table is read, as in the batch monthly table.
 
 Commits are atomic through numbered manifests: a merge writes the new month
 files to fresh folders and then publishes a new manifest naming every
@@ -21,10 +22,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.enrich import rich_sales
-from shoplens.operators.rollup import (
-    combine_partials, finish_monthly, merge_partials, monthly_partials,
-)
+from shoplens.operators.enrich import attach_monthly_attributes, dated_lines
+from shoplens.operators.rollup import combine_key_partials, line_partials
 from shoplens.sources.sinks import list_children, read_text_file, rename_path, write_text_file
 from shoplens.sources.tables import Tables
 
@@ -75,7 +74,7 @@ class MonthlyStore:
         partials = self.partials()
         if partials is None:
             raise RuntimeError("the store is empty; merge an initial batch first")
-        return finish_monthly(merge_partials(partials))
+        return attach_monthly_attributes(self.lookups, partials)
 
     # Merging ---------------------------------------------------------------
 
@@ -87,13 +86,13 @@ class MonthlyStore:
         manifest = self.manifest()
         if batch_id in manifest["batches"]:
             return False
-        new = monthly_partials(rich_sales(self.lookups, sales=lines))
+        new = line_partials(dated_lines(self.lookups, lines))
         month_key = F.coalesce(F.col("date_block_num").cast("string"), F.lit(_NULL_MONTH))
         # The months a batch touches are few (one row each), so they are listed on the driver.
         touched = [r[0] for r in new.select(month_key.alias("m")).distinct().collect()]
         old_folders = [manifest["months"][m] for m in touched if m in manifest["months"]]
         old = self._read(old_folders)
-        merged = combine_partials(new if old is None else old.unionByName(new))
+        merged = combine_key_partials(new if old is None else old.unionByName(new))
         out = f"{self.root}/data/{uuid.uuid4().hex}"
         merged.withColumn("month_key", month_key).write.partitionBy("month_key").parquet(out)
         months = dict(manifest["months"])
