@@ -4,9 +4,10 @@ A dimension is broadcast only after a bounded check proves it small: the
 check reads at most ``max_rows + 1`` rows and sums their byte width, so its
 cost does not grow with the dimension.  A dimension that fails the check is
 joined by shuffle.  Because a single key (a best-selling item, say) may hold
-a large share of the fact rows, the shuffle path first finds the hot keys
-with a partially aggregated count, joins their fact rows against a broadcast
-of just their dimension rows, and shuffles only the remaining rows.
+a large share of the fact rows, the shuffle path first finds the hot keys in
+one bounded-memory pass (Spark's frequent-items sketch, which keeps at most
+``1 / hot_share`` counters), joins their fact rows against a broadcast of
+just their dimension rows, and shuffles only the remaining rows.
 """
 
 from __future__ import annotations
@@ -122,11 +123,11 @@ def lookup_join(
 def _split_hot_keys(fact, dim_r, key, join, limit, hot_share):
     """Join hot keys by broadcast of their few dimension rows, the rest by shuffle."""
     fk, dk = key
-    counts = fact.where(F.col(fk).isNotNull()).groupBy(fk).count()
-    total = fact.select(F.count(F.lit(1)).alias("n")).first()["n"]
-    threshold = max(1, int(total * hot_share))
-    # At most 1 / hot_share keys can exceed the threshold, so this list is bounded.
-    hot = [r[0] for r in counts.where(F.col("count") > threshold).select(fk).collect()]
+    # Every key above the share is returned, with possible false positives; at
+    # most 1 / hot_share candidates come back, so the list is bounded.  A false
+    # positive is harmless: its rows are joined correctly on the broadcast side.
+    found = fact.select(fk).stat.freqItems([fk], support=hot_share).first()[0]
+    hot = [k for k in found if k is not None]
     if not hot:
         return join(fact, dim_r)
     hot_dim = dim_r.where(F.col(dk).isin(hot))

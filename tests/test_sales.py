@@ -88,3 +88,20 @@ def test_units_law_and_key_uniqueness(spark, small):
     assert keys.where(F.col("count") > 1).count() == 0
     rich_units = sales.rich_table(spark, small).agg(F.sum("item_cnt_day")).first()[0]
     assert monthly.agg(F.sum("item_cnt_month")).first()[0] == pytest.approx(rich_units)
+
+
+def test_shuffle_and_hot_key_paths_give_the_same_tables(spark, small, capsys):
+    from shoplens.operators.enrich import monthly_sales, rich_sales
+    from shoplens.operators.joins import BroadcastLimit
+    from shoplens.sources.tables import Tables
+
+    # No dimension fits this limit, so every lookup is a shuffle join and the
+    # best-selling item (about a tenth of the lines) is split off as a hot key.
+    tiny = BroadcastLimit(max_rows=5)
+    tables = Tables(spark, small)
+    rich = rich_sales(tables, limit=tiny)
+    rich.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" in plan
+    assert_same_rows(rich.collect(), duck_rows(small, S.RICH_SALES_SQL))
+    assert_same_rows(monthly_sales(tables, limit=tiny).collect(), duck_rows(small, S.MONTHLY_SALES_SQL))
