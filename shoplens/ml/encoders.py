@@ -130,9 +130,3 @@ def feature_pipeline(handle_invalid: str = "error") -> Pipeline:
 
 def fit_features(monthly, handle_invalid: str = "error") -> PipelineModel:
     return feature_pipeline(handle_invalid).fit(monthly)
-
-
-def stage_of(model: PipelineModel, kind: type):
-    """The fitted stages of ``model`` whose class name matches ``kind``'s."""
-    return [s for s in model.stages if type(s).__name__ == kind.__name__ + "Model"
-            or type(s).__name__ == kind.__name__]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.categories import relabel_category
 from shoplens.functions.dates import parse_sale_day
 from shoplens.operators.joins import DEFAULT_LIMIT, BroadcastLimit, fits_broadcast_all, lookup_join
-from shoplens.operators.rollup import attach_attributes, line_partials
+from shoplens.operators.rollup import attach_attributes, attribute_variants, line_partials
 from shoplens.sources.tables import Tables
 
 RICH_COLUMNS = [
@@ -91,7 +91,8 @@ def item_dimension(
     catalog = item_catalog.select(
         "item_id", F.col("item_name").alias("native_name"), "item_category_id"
     )
-    categorised = lookup_join(catalog, fixed_categories, "item_category_id")
+    # Both sides are lookups, so Spark's own size estimate picks the join.
+    categorised = catalog.join(fixed_categories, "item_category_id", "left")
     names = item_names_en.select("item_id", F.col("item_name_translated").alias("item_name"))
     how = "left" if catalog_items_only else "full_outer"
     out = categorised.join(names, "item_id", how).where(F.col("item_id").isNotNull())
@@ -152,16 +153,27 @@ def monthly_sales(tables: Tables, limit: BroadcastLimit = DEFAULT_LIMIT,
     The day lookups join the lines (they change the measures); the lines are
     then aggregated on the numeric keys and only the aggregated rows meet the
     shop and item attributes (see :func:`shoplens.operators.rollup.attach_attributes`).
+    The three lookups' sizes are checked together in one bounded job.
     """
     sales = tables.daily_sales if sales is None else sales
-    lines = dated_lines(tables, sales, limit)
-    return attach_monthly_attributes(tables, line_partials(lines), limit, fixed_categories)
+    shops, items, days = _lookups(tables, fixed_categories)
+    shop_v, item_v = attribute_variants(shops, items)
+    small = fits_broadcast_all([days, shop_v, item_v], limit)
+    lines = _dated(sales, days, limit, small[0])
+    partials = line_partials(lines)
+    return attach_attributes(partials, shop_v, item_v, _joiner(limit, small[1:]))
 
 
-def dated_lines(tables: Tables, sales: DataFrame, limit: BroadcastLimit = DEFAULT_LIMIT) -> DataFrame:
-    """Positive sales lines with the parsed day, its date parts and the day lookups."""
-    days = day_dimension(tables.holiday_calendar, tables.usd_rates)
-    small = fits_broadcast_all([days], limit)[0]
+def _joiner(limit: BroadcastLimit, small: list[bool]):
+    flags = iter(small)
+
+    def join(fact, dim, key):
+        return lookup_join(fact, dim, key, limit, small=next(flags))
+
+    return join
+
+
+def _dated(sales: DataFrame, days: DataFrame, limit: BroadcastLimit, small: bool | None) -> DataFrame:
     lines = lookup_join(positive_sales(sales).withColumn("sale_day", parse_sale_day("date")),
                         days, {"sale_day": "day"}, limit, small=small)
     return lines.select(
@@ -170,16 +182,20 @@ def dated_lines(tables: Tables, sales: DataFrame, limit: BroadcastLimit = DEFAUL
         F.weekofyear("sale_day").alias("weekofyear"), "item_cnt_day", "item_price", "usd_rate")
 
 
+def dated_lines(tables: Tables, sales: DataFrame, limit: BroadcastLimit = DEFAULT_LIMIT) -> DataFrame:
+    """Positive sales lines with the parsed day, its date parts and the day lookups."""
+    days = day_dimension(tables.holiday_calendar, tables.usd_rates)
+    return _dated(sales, days, limit, None)
+
+
 def attach_monthly_attributes(tables: Tables, partials: DataFrame,
                               limit: BroadcastLimit = DEFAULT_LIMIT,
                               fixed_categories: DataFrame | None = None) -> DataFrame:
     """The monthly table from per-key partial measures and the shop and item lookups."""
     shops, items, _ = _lookups(tables, fixed_categories)
-
-    def join(fact, dim, key):
-        return lookup_join(fact, dim, key, limit)
-
-    return attach_attributes(partials, shops, items, join)
+    shop_v, item_v = attribute_variants(shops, items)
+    small = fits_broadcast_all([shop_v, item_v], limit)
+    return attach_attributes(partials, shop_v, item_v, _joiner(limit, small))
 
 
 def rich_sales(tables: Tables, limit: BroadcastLimit = DEFAULT_LIMIT,

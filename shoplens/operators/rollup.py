@@ -106,13 +106,19 @@ _ADDITIVE = {"holidays", "weekend_sales", "doy_sum", "doy_n", "woy_sum", "woy_n"
 SHOP_ATTRIBUTES = ["shop_name", "shop_type", "city_name", "lat", "long"]
 
 
-def attribute_variants(dim: DataFrame, key: str, fixed: list[str], pick: list[str]) -> DataFrame:
+def _variants(dim: DataFrame, key: str, fixed: list[str], pick: list[str]) -> DataFrame:
     """Per key and combination of ``fixed`` attributes: how many dimension rows carry it, and
     the least value of each ``pick`` attribute among them."""
     return dim.groupBy(key, *fixed).agg(
         F.count(F.lit(1)).alias(f"__copies_{key}"), *[F.min(c).alias(c) for c in pick])
 
 
+def attribute_variants(shops: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Shop and item attribute variants with their row counts, for :func:`attach_attributes`."""
+    return (_variants(shops, "shop_id", SHOP_ATTRIBUTES, []),
+            _variants(items, "item_id", ["item_category_name"], ["item_name"]))
+
+
 def line_partials(lines: DataFrame) -> DataFrame:
     """Mergeable partial measures per (month, shop, item) of day-enriched sales lines."""
     return lines.groupBy(*MONTHLY_KEYS).agg(
@@ -125,16 +131,14 @@ def combine_key_partials(partials: DataFrame) -> DataFrame:
         *[merge(name).alias(name) for name, _, _, merge in _PARTIALS])
 
 
-def attach_attributes(partials: DataFrame, shops: DataFrame, items: DataFrame, join) -> DataFrame:
-    """The monthly table from per-key partial measures and the shop and item dimensions.
+def attach_attributes(partials: DataFrame, shop_v: DataFrame, item_v: DataFrame, join) -> DataFrame:
+    """The monthly table from per-key partial measures and attribute variants.
 
     A rich row is a line times one shop row times one item row, so every sum
     and count is scaled by the number of shop rows and item rows sharing the
     attributes of the output row; first and last day and the means are
     unchanged by copies.  ``join`` is the lookup join to use.
     """
-    shop_v = attribute_variants(shops, "shop_id", SHOP_ATTRIBUTES, [])
-    item_v = attribute_variants(items, "item_id", ["item_category_name"], ["item_name"])
     out = join(join(partials, shop_v, "shop_id"), item_v, "item_id")
     copies = (F.coalesce(F.col("__copies_shop_id"), F.lit(1))
               * F.coalesce(F.col("__copies_item_id"), F.lit(1)))
@@ -143,15 +147,3 @@ def attach_attributes(partials: DataFrame, shops: DataFrame, items: DataFrame, j
         *[(F.col(name) * copies).alias(name) if name in _ADDITIVE else F.col(name)
           for name, _, _, _ in _PARTIALS])
     return finish_monthly(scaled)
-
-
-def monthly_from_lines(lines: DataFrame, shops: DataFrame, items: DataFrame, join) -> DataFrame:
-    """The monthly table from day-enriched sales lines, aggregating before attributes attach.
-
-    ``lines`` are positive sales lines already joined with the day lookups
-    (columns of the rich table except the shop and item attributes).  They
-    are aggregated on the three numeric keys alone, so the large shuffle
-    carries only numbers; the shop and item attributes then join the much
-    smaller result (see :func:`attach_attributes`).
-    """
-    return attach_attributes(line_partials(lines), shops, items, join)

@@ -218,10 +218,6 @@ def period_key_query(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_table(spark, folder).select(*MONTHLY_KEYS, period_key("min_date").alias("date"))
 
 
-def encode(monthly: DataFrame, model: PipelineModel) -> DataFrame:
-    """Keys, period, feature vector and label of each monthly row."""
-    return model.transform(monthly)
-
 
 def fit_full(spark: SparkSession, folder: str, root: str, handle_invalid: str = "error"):
     monthly = stored_monthly(spark, folder, root)
@@ -273,4 +269,3 @@ def encode_with_saved_state(spark: SparkSession, folder: str, new_month: int = N
               f"{root}/feature_encoder")
     saved = PipelineModel.load(f"{root}/feature_encoder")
     return as_arrays(saved.transform(monthly.where(F.col("date_block_num") == new_month)))
-

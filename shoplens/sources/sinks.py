@@ -85,11 +85,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Recursively delete ``path``; callers pass only folders they made in the same run."""
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, True)
-
 
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     fs, jsrc = _fs(spark, src)
@@ -97,10 +92,6 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(jsrc, jdst))
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, path)
-    fs.mkdirs(jpath)
-
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet and return the table read back.

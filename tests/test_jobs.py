@@ -7,7 +7,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.plans import jobs
-from shoplens.plans.sales import monthly_table
 from shoplens.plans.sales_sql import MONTHLY_SALES_SQL
 from shoplens.plans.upsert import MonthlyStore
 from shoplens.sources.csv_ingest import ingest_sales_csv, read_sales_csv
