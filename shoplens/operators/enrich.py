@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from shoplens.functions.categories import relabel_category
 from shoplens.functions.dates import parse_sale_day
 from shoplens.operators.joins import DEFAULT_LIMIT, BroadcastLimit, fits_broadcast_all, lookup_join
-from shoplens.operators.rollup import attach_attributes, attribute_variants, line_partials
+from shoplens.operators.rollup import (
+    attach_attributes, attribute_variants, attributed_partials, finish_monthly, line_partials,
+)
 from shoplens.sources.tables import Tables
 
 RICH_COLUMNS = [
@@ -155,13 +157,24 @@ def monthly_sales(tables: Tables, limit: BroadcastLimit = DEFAULT_LIMIT,
     shop and item attributes (see :func:`shoplens.operators.rollup.attach_attributes`).
     The three lookups' sizes are checked together in one bounded job.
     """
+    return finish_monthly(monthly_partial_rows(tables, limit, sales, fixed_categories))
+
+
+def monthly_partial_rows(tables: Tables, limit: BroadcastLimit = DEFAULT_LIMIT,
+                         sales: DataFrame | None = None,
+                         fixed_categories: DataFrame | None = None) -> DataFrame:
+    """Per (month, shop, item) partial measures with attributes, scaled to rich-row totals.
+
+    Reports that sum or count rich rows by coarser keys aggregate these rows
+    instead: the sales lines are reduced once, on numeric keys, before any
+    text attribute joins them.
+    """
     sales = tables.daily_sales if sales is None else sales
     shops, items, days = _lookups(tables, fixed_categories)
     shop_v, item_v = attribute_variants(shops, items)
     small = fits_broadcast_all([days, shop_v, item_v], limit)
     lines = _dated(sales, days, limit, small[0])
-    partials = line_partials(lines)
-    return attach_attributes(partials, shop_v, item_v, _joiner(limit, small[1:]))
+    return attributed_partials(line_partials(lines), shop_v, item_v, _joiner(limit, small[1:]))
 
 
 def _joiner(limit: BroadcastLimit, small: list[bool]):

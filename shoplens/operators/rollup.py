@@ -43,6 +43,13 @@ _PARTIALS = [
     ("item_cnt_month", F.sum, "item_cnt_day", F.sum),
 ]
 
+# Extra additive counts per key for the reports that count rich rows.
+_COUNTS = [
+    ("rows", lambda: F.count(F.lit(1))),
+    ("no_calendar_rows", lambda: F.count_if(F.col("holiday").isNull())),
+    ("no_rate_rows", lambda: F.count_if(F.col("usd_rate").isNull())),
+]
+
 
 def _mean(total: str, n: str):
     return F.when(F.col(n) > 0, F.col(total) / F.col(n))
@@ -101,7 +108,9 @@ def units_price_rollup(sales: DataFrame) -> DataFrame:
 
 # Partials that are sums or counts: they scale with the number of copies of a line.
 _ADDITIVE = {"holidays", "weekend_sales", "doy_sum", "doy_n", "woy_sum", "woy_n", "rate_sum",
-             "rate_n", "price_sum", "price_n", "item_cnt_month"}
+             "rate_n", "price_sum", "price_n", "item_cnt_month", "rows", "no_calendar_rows",
+             "no_rate_rows"}
+_PARTIAL_NAMES = [name for name, _, _, _ in _PARTIALS] + [name for name, _ in _COUNTS]
 
 SHOP_ATTRIBUTES = ["shop_name", "shop_type", "city_name", "lat", "long"]
 
@@ -122,28 +131,37 @@ def attribute_variants(shops: DataFrame, items: DataFrame) -> tuple[DataFrame, D
 def line_partials(lines: DataFrame) -> DataFrame:
     """Mergeable partial measures per (month, shop, item) of day-enriched sales lines."""
     return lines.groupBy(*MONTHLY_KEYS).agg(
-        *[agg(source).alias(name) for name, agg, source, _ in _PARTIALS])
+        *[agg(source).alias(name) for name, agg, source, _ in _PARTIALS],
+        *[agg().alias(name) for name, agg in _COUNTS])
 
 
 def combine_key_partials(partials: DataFrame) -> DataFrame:
     """Merge partial measures per (month, shop, item), as new lines for a group arrive."""
     return partials.groupBy(*MONTHLY_KEYS).agg(
-        *[merge(name).alias(name) for name, _, _, merge in _PARTIALS])
+        *[merge(name).alias(name) for name, _, _, merge in _PARTIALS],
+        *[F.sum(name).alias(name) for name, _ in _COUNTS])
 
 
-def attach_attributes(partials: DataFrame, shop_v: DataFrame, item_v: DataFrame, join) -> DataFrame:
-    """The monthly table from per-key partial measures and attribute variants.
+def attributed_partials(partials: DataFrame, shop_v: DataFrame, item_v: DataFrame,
+                        join) -> DataFrame:
+    """Per-key partial measures with shop and item attributes, scaled to rich-row totals.
 
     A rich row is a line times one shop row times one item row, so every sum
     and count is scaled by the number of shop rows and item rows sharing the
-    attributes of the output row; first and last day and the means are
-    unchanged by copies.  ``join`` is the lookup join to use.
+    attributes of the output row; first and last day are unchanged by copies.
+    Any measure of the rich table that is a sum, a count or a ratio of them
+    can be aggregated from these rows instead of from the rich rows.
+    ``join`` is the lookup join to use.
     """
     out = join(join(partials, shop_v, "shop_id"), item_v, "item_id")
     copies = (F.coalesce(F.col("__copies_shop_id"), F.lit(1))
               * F.coalesce(F.col("__copies_item_id"), F.lit(1)))
-    scaled = out.select(
+    return out.select(
         *MONTHLY_KEYS, *FIXED_ATTRIBUTES, "item_name",
         *[(F.col(name) * copies).alias(name) if name in _ADDITIVE else F.col(name)
-          for name, _, _, _ in _PARTIALS])
-    return finish_monthly(scaled)
+          for name in _PARTIAL_NAMES])
+
+
+def attach_attributes(partials: DataFrame, shop_v: DataFrame, item_v: DataFrame, join) -> DataFrame:
+    """The monthly table from per-key partial measures and attribute variants."""
+    return finish_monthly(attributed_partials(partials, shop_v, item_v, join))

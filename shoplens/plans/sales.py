@@ -55,47 +55,55 @@ def monthly_first_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFra
     )
 
 
+def _partials(spark: SparkSession, folder: str) -> DataFrame:
+    return E.monthly_partial_rows(Tables(spark, folder))
+
+
 def category_month_units(spark: SparkSession, folder: str) -> DataFrame:
-    """Units and sales lines per relabelled item category per month."""
-    return rich_table(spark, folder).groupBy("date_block_num", "item_category_name").agg(
-        F.sum("item_cnt_day").alias("units"), F.count(F.lit(1)).alias("lines")
-    )
+    """Units and rich lines per relabelled item category per month.
+
+    Computed from per-(month, shop, item) partials scaled to rich-row totals,
+    so the sales lines are aggregated on numeric keys before any name joins.
+    """
+    return _partials(spark, folder).groupBy("date_block_num", "item_category_name").agg(
+        F.sum("item_cnt_month").alias("units"), F.sum("rows").cast("bigint").alias("lines"))
 
 
 def shop_month_units(spark: SparkSession, folder: str) -> DataFrame:
-    """Units, sales lines and mean line price per shop per month, with type and city.
+    """Units, rich lines and mean line price per shop per month, with type and city.
 
     Type and city are fixed by the shop, so they are grouping keys rather than
     string aggregates, which keeps the aggregation hash-based.
     """
     return (
-        rich_table(spark, folder)
+        _partials(spark, folder)
         .groupBy("date_block_num", "shop_id", "shop_type", "city_name")
         .agg(
-            F.sum("item_cnt_day").alias("units"),
-            F.count(F.lit(1)).alias("lines"),
-            F.avg("item_price").alias("avg_item_price"),
+            F.sum("item_cnt_month").alias("units"),
+            F.sum("rows").cast("bigint").alias("lines"),
+            F.sum("price_sum").alias("__price"),
+            F.sum("price_n").alias("__priced"),
         )
         .select("date_block_num", "shop_id", "shop_type", "city_name", "units", "lines",
-                "avg_item_price")
+                F.when(F.col("__priced") > 0, F.col("__price") / F.col("__priced"))
+                .alias("avg_item_price"))
     )
 
 
 def city_month_units(spark: SparkSession, folder: str) -> DataFrame:
-    """Units and sales lines per city per month; city names compared exactly as stored."""
-    return rich_table(spark, folder).groupBy("date_block_num", "city_name").agg(
-        F.sum("item_cnt_day").alias("units"), F.count(F.lit(1)).alias("lines")
-    )
+    """Units and rich lines per city per month; city names compared exactly as stored."""
+    return _partials(spark, folder).groupBy("date_block_num", "city_name").agg(
+        F.sum("item_cnt_month").alias("units"), F.sum("rows").cast("bigint").alias("lines"))
 
 
 def month_lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: rich lines, holiday and weekend lines, and lines lacking calendar or rate."""
-    return rich_table(spark, folder).groupBy("date_block_num").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum("holiday"), F.lit(0)).cast("bigint").alias("holiday_lines"),
-        F.coalesce(F.sum("weekend"), F.lit(0)).cast("bigint").alias("weekend_lines"),
-        F.count_if(F.col("holiday").isNull()).alias("no_calendar_lines"),
-        F.count_if(F.col("usd_rate").isNull()).alias("no_rate_lines"),
+    return _partials(spark, folder).groupBy("date_block_num").agg(
+        F.sum("rows").cast("bigint").alias("lines"),
+        F.coalesce(F.sum("holidays"), F.lit(0)).cast("bigint").alias("holiday_lines"),
+        F.coalesce(F.sum("weekend_sales"), F.lit(0)).cast("bigint").alias("weekend_lines"),
+        F.sum("no_calendar_rows").cast("bigint").alias("no_calendar_lines"),
+        F.sum("no_rate_rows").cast("bigint").alias("no_rate_lines"),
     )
 
 
