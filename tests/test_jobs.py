@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplens.plans import jobs
 from shoplens.plans.sales_sql import MONTHLY_SALES_SQL
 from shoplens.plans.upsert import MonthlyStore
-from shoplens.sources.csv_ingest import ingest_sales_csv, read_sales_csv
+from shoplens.sources.csv_ingest import ingest_sales_csv, read_csv, read_sales_csv, write_csv
 from shoplens.sources.sinks import list_children
 from shoplens.sources.tables import SchemaMismatch, Tables, conform
 
@@ -133,3 +133,20 @@ def test_csv_ingest_keeps_values_and_counts_malformed(spark, tmp_path):
         read_sales_csv(spark, path, mode="FAILFAST")[0].collect()
     report = ingest_sales_csv(spark, path, str(tmp_path / "typed"))
     assert report == {"lines": 6, "malformed": 2, "written": 6}
+
+
+def test_csv_sink_round_trip_and_inference(spark, tmp_path):
+    from shoplens.sources.schemas import DAILY_SALES
+
+    # Made-up lines with a quoted comma, a doubled quote, edge spaces and empty text.
+    rows = [("a,b", 1, 2, 3, 1.5, 2.0), ('q"x', None, 2, 3, None, 1.0), (" e ", 1, 2, 3, 0.1, 1.0),
+            ("", 1, 2, 3, 1.0, 1.0), (None, 1, 2, 3, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, DAILY_SALES)
+    path = str(tmp_path / "out")
+    assert write_csv(df, path) == 5
+    with pytest.raises(Exception, match="already exists"):
+        write_csv(df, path)
+    typed, _ = read_sales_csv(spark, path)
+    assert sorted(map(tuple, typed.collect()), key=repr) == sorted(rows, key=repr)
+    inferred = read_csv(spark, path)
+    assert dict(inferred.dtypes)["shop_id"] == "int" and inferred.count() == 5
