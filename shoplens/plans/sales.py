@@ -110,3 +110,28 @@ def item_dimension_build(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return E.item_dimension(t.item_catalog, t.item_names_en, E.fix_categories(t.item_categories),
                             native_name=True, catalog_items_only=True)
+
+
+def shop_item_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop and item: first and last month with positive sales, months with sales, the
+    months without any sales line in between, and total units.
+
+    Gap months inside an item's active span are months of zero demand (or of
+    missing data), which the monthly table does not list as rows; a model of
+    monthly units needs to know them before it treats absent rows as zeros.
+    """
+    monthly = units_price_rollup(Tables(spark, folder).daily_sales).where(
+        F.col("date_block_num").isNotNull())
+    return (
+        monthly.groupBy("shop_id", "item_id")
+        .agg(
+            F.min("date_block_num").alias("first_month"),
+            F.max("date_block_num").alias("last_month"),
+            F.count(F.lit(1)).alias("active_months"),
+            F.sum("item_cnt_month").alias("units"),
+        )
+        .select("shop_id", "item_id", "first_month", "last_month", "active_months",
+                (F.col("last_month") - F.col("first_month") + 1 - F.col("active_months"))
+                .cast("bigint").alias("gap_months"),
+                "units")
+    )

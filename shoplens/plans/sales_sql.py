@@ -134,3 +134,15 @@ FROM item_catalog c
 LEFT JOIN item_names_en n ON c.item_id = n.item_id
 LEFT JOIN cats k ON c.item_category_id = k.item_category_id
 """
+
+SHOP_ITEM_ACTIVITY_SQL = """
+WITH m AS (
+  SELECT date_block_num, shop_id, item_id, sum(item_cnt_day) AS units
+  FROM daily_sales WHERE item_cnt_day > 0 AND date_block_num IS NOT NULL
+  GROUP BY date_block_num, shop_id, item_id)
+SELECT shop_id, item_id, min(date_block_num) AS first_month, max(date_block_num) AS last_month,
+       count(*) AS active_months,
+       CAST(max(date_block_num) - min(date_block_num) + 1 - count(*) AS BIGINT) AS gap_months,
+       sum(units) AS units
+FROM m GROUP BY shop_id, item_id
+"""

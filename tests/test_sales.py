@@ -19,6 +19,7 @@ ORACLES = [
     (sales.month_lookup_coverage, S.MONTH_LOOKUP_COVERAGE_SQL),
     (sales.shop_dimension_build, S.SHOP_DIMENSION_BUILD_SQL),
     (sales.item_dimension_build, S.ITEM_DIMENSION_BUILD_SQL),
+    (sales.shop_item_activity, S.SHOP_ITEM_ACTIVITY_SQL),
 ]
 
 
