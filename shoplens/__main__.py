@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
             layout = spark.createDataFrame(list(enumerate(slot_names(vectors, "features"))),
                                            "slot int, name string")
             write_table(coefficient_rows(spark, fit, layout), f"{args.output}/coefficients")
-        model.write().overwrite().save(f"{args.output}/model")
+        model.save(f"{args.output}/model")
         scored = M.score(model, holdout)
         write_table(scored, f"{args.output}/holdout_predictions")
         write_table(M.rmse(scored), f"{args.output}/holdout_rmse")

@@ -31,7 +31,7 @@ def stored_monthly(spark: SparkSession, folder: str, root: str) -> DataFrame:
 
 def _fit_save(pipeline: Pipeline, df: DataFrame, path: str) -> PipelineModel:
     model = pipeline.fit(df)
-    model.write().overwrite().save(path)
+    model.save(path)
     return model
 
 
