@@ -20,11 +20,17 @@ rows identically without refitting.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import (
     IDF, HashingTF, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, Tokenizer,
     VectorAssembler,
 )
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from shoplens.sources.schemas import MONTHLY_KEYS
 
@@ -91,7 +97,49 @@ def tokenize_stages(names=NAME_INPUTS) -> list:
     return [Tokenizer(inputCol=filled(c), outputCol=f"{c}_tokens") for c in names]
 
 
-def hashing_stages(names=NAME_INPUTS, buckets: int = NAME_BUCKETS) -> list:
+def legacy_bucket_counts(tokens: Column, buckets: int = NAME_BUCKETS) -> Column:
+    """Token counts per bucket with the older hash variant: Spark SQL's ``hash``, mod buckets.
+
+    Vectors made by the earlier engine version used this hash, which treats
+    the trailing bytes of a token differently from the standard MurmurHash3.
+    """
+    def in_bucket(b):
+        return lambda t: F.pmod(F.hash(t), F.lit(buckets)) == b
+
+    return F.array(*[F.size(F.filter(tokens, in_bucket(b))).cast("double") for b in range(buckets)])
+
+
+class LegacyHashingTF(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
+                      DefaultParamsWritable):
+    """Term counts in ``numFeatures`` buckets of the older hash variant, as a vector.
+
+    It plays the part of ``HashingTF`` in a pipeline that must reproduce
+    vectors made with the older hash; the work stays in Spark SQL functions.
+    """
+
+    numFeatures = Param(Params._dummy(), "numFeatures", "number of buckets",
+                        typeConverter=TypeConverters.toInt)
+
+    def __init__(self, inputCol: str | None = None, outputCol: str | None = None,
+                 numFeatures: int = NAME_BUCKETS):
+        super().__init__()
+        self._setDefault(numFeatures=NAME_BUCKETS)
+        self._set(numFeatures=numFeatures)
+        if inputCol is not None:
+            self._set(inputCol=inputCol)
+        if outputCol is not None:
+            self._set(outputCol=outputCol)
+
+    def _transform(self, dataset):
+        counts = legacy_bucket_counts(F.col(self.getInputCol()), self.getOrDefault(self.numFeatures))
+        return dataset.withColumn(self.getOutputCol(), array_to_vector(counts))
+
+
+def hashing_stages(names=NAME_INPUTS, buckets: int = NAME_BUCKETS, legacy: bool = False) -> list:
+    """Hashed term counts per name column; ``legacy`` uses the older hash variant."""
+    if legacy:
+        return [LegacyHashingTF(inputCol=f"{c}_tokens", outputCol=f"{c}_tf", numFeatures=buckets)
+                for c in names]
     return [HashingTF(inputCol=f"{c}_tokens", outputCol=f"{c}_tf", numFeatures=buckets)
             for c in names]
 
@@ -100,9 +148,9 @@ def idf_stages(names=NAME_INPUTS) -> list:
     return [IDF(inputCol=f"{c}_tf", outputCol=f"{c}_idf", minDocFreq=0) for c in names]
 
 
-def text_stages(names=NAME_INPUTS, buckets: int = NAME_BUCKETS) -> list:
+def text_stages(names=NAME_INPUTS, buckets: int = NAME_BUCKETS, legacy: bool = False) -> list:
     return [
-        *tokenize_stages(names), *hashing_stages(names, buckets), *idf_stages(names),
+        *tokenize_stages(names), *hashing_stages(names, buckets, legacy), *idf_stages(names),
         VectorAssembler(inputCols=[f"{c}_idf" for c in names], outputCol="nlp_features"),
     ]
 
@@ -115,18 +163,22 @@ def output_stage() -> SQLTransformer:
         f"features, {LABEL} FROM __THIS__"))
 
 
-def feature_pipeline(handle_invalid: str = "error") -> Pipeline:
-    """The full encoder: fills, the three blocks, one assembled vector, and the output columns."""
+def feature_pipeline(handle_invalid: str = "error", legacy_hashing: bool = False) -> Pipeline:
+    """The full encoder: fills, the three blocks, one assembled vector, and the output columns.
+
+    ``legacy_hashing`` counts name tokens with the older hash variant, to
+    reproduce vectors made by the earlier engine version.
+    """
     return Pipeline(stages=[
         fill_stage(),
         *numeric_stages(),
         *category_stages(handle_invalid=handle_invalid),
-        *text_stages(),
+        *text_stages(legacy=legacy_hashing),
         VectorAssembler(inputCols=["scaled_features", "categorical_features", "nlp_features"],
                         outputCol="features"),
         output_stage(),
     ])
 
 
-def fit_features(monthly, handle_invalid: str = "error") -> PipelineModel:
-    return feature_pipeline(handle_invalid).fit(monthly)
+def fit_features(monthly, handle_invalid: str = "error", legacy_hashing: bool = False) -> PipelineModel:
+    return feature_pipeline(handle_invalid, legacy_hashing).fit(monthly)

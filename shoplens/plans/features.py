@@ -166,24 +166,12 @@ def name_term_hashing(spark: SparkSession, folder: str) -> DataFrame:
         *MONTHLY_KEYS, *[vector_to_array(F.col(f"{c}_tf")).alias(f"{c}_tf") for c in enc.NAME_INPUTS])
 
 
-def legacy_bucket_counts(tokens: F.Column, buckets: int = enc.NAME_BUCKETS) -> F.Column:
-    """Bucket counts with the older hash variant: Spark SQL's ``hash`` of each token, mod buckets.
-
-    Vectors made by the earlier engine version used this hash, which treats
-    the trailing bytes of a token differently from the standard MurmurHash3.
-    """
-    def in_bucket(b):
-        return lambda t: F.pmod(F.hash(t), F.lit(buckets)) == b
-
-    return F.array(*[F.size(F.filter(tokens, in_bucket(b))).cast("double") for b in range(buckets)])
-
-
 def name_term_hashing_legacy(spark: SparkSession, folder: str) -> DataFrame:
     """Name token counts in five buckets of the older hash variant."""
-    tokens = PipelineModel(stages=enc.tokenize_stages()).transform(
-        _names_filled(monthly_table(spark, folder)))
-    return tokens.select(*MONTHLY_KEYS, *[
-        legacy_bucket_counts(F.col(f"{c}_tokens")).alias(f"{c}_tf") for c in enc.NAME_INPUTS])
+    stages = [*enc.tokenize_stages(), *enc.hashing_stages(legacy=True)]
+    hashed = PipelineModel(stages=stages).transform(_names_filled(monthly_table(spark, folder)))
+    return hashed.select(
+        *MONTHLY_KEYS, *[vector_to_array(F.col(f"{c}_tf")).alias(f"{c}_tf") for c in enc.NAME_INPUTS])
 
 
 def text_pipeline() -> Pipeline:

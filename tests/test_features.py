@@ -102,3 +102,25 @@ def test_feature_vectors_and_saved_encoding(spark, small):
     encoded = features.encode_with_saved_state(spark, small)
     assert encoded.where(F.col("date_block_num") != features.NEW_MONTH).count() == 0
     assert set(encoded.columns) >= {*MONTHLY_KEYS, "features", "item_cnt_month"}
+
+
+def test_legacy_hashing_pipeline_saves_and_reloads(spark, small, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from shoplens.ml.encoders import fit_features
+    from shoplens.plans.sales import monthly_table
+
+    monthly = monthly_table(spark, small).limit(2000).cache()
+    model = fit_features(monthly, legacy_hashing=True)
+    model.save(str(tmp_path / "legacy"))
+    again = PipelineModel.load(str(tmp_path / "legacy"))
+    a = {tuple(r[:3]): r.features for r in model.transform(monthly).collect()}
+    b = {tuple(r[:3]): r.features for r in again.transform(monthly).collect()}
+    assert a == b and len(a) == monthly.count()
+    legacy = {tuple(r[:3]): r for r in features.name_term_hashing_legacy(spark, small).collect()}
+    tokens = {tuple(r[:3]): r for r in features.name_tokens(spark, small).collect()}
+    key = next(iter(a))
+    want = [0.0] * 5
+    for tok in tokens[key].item_name_tokens:
+        want[bucket(murmur3_bytewise_tail(tok.encode("utf-8")), 5)] += 1
+    assert legacy[key].item_name_tf == want
