@@ -35,7 +35,8 @@ m AS (
          min(item_cnt_month) AS lmin, max(item_cnt_month) AS lmax
   FROM monthly),
 s AS (SELECT * FROM m, qp, ql)
-SELECT 'count' AS summary, CAST(pc AS DOUBLE) AS avg_item_price, CAST(lc AS DOUBLE) AS item_cnt_month FROM s
+SELECT 'count' AS summary, CAST(nullif(pc, 0) AS DOUBLE) AS avg_item_price,
+       CAST(nullif(lc, 0) AS DOUBLE) AS item_cnt_month FROM s
 UNION ALL SELECT 'mean', pm, lm FROM s
 UNION ALL SELECT 'stddev', ps, ls FROM s
 UNION ALL SELECT 'min', pmin, lmin FROM s

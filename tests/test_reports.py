@@ -72,3 +72,11 @@ def test_monthly_label_quartiles(spark, small):
         assert got[month].rows == rows
         if rows < 100:
             assert (got[month].q25, got[month].q50, got[month].q75) == (q25, q50, q75)
+
+
+def test_summary_of_a_column_without_values_is_all_null(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0)], "a double, b double")
+    for exact in (True, False):
+        rows = {r.summary: r for r in reports.summarize(df, ["a", "b"], exact=exact).collect()}
+        assert all(rows[s].a is None for s in reports.SUMMARY_ORDER)
+        assert rows["count"].b == 2.0 and rows["50%"].b == 1.0
