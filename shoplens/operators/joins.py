@@ -7,7 +7,11 @@ joined by shuffle.  Because a single key (a best-selling item, say) may hold
 a large share of the fact rows, the shuffle path first finds the hot keys in
 one bounded-memory pass (Spark's frequent-items sketch, which keeps at most
 ``1 / hot_share`` counters), joins their fact rows against a broadcast of
-just their dimension rows, and shuffles only the remaining rows.
+just their dimension rows, and shuffles only the remaining rows.  When even
+the hot keys' dimension rows are too many to broadcast, the hot rows are
+salted instead: each hot fact row takes one of ``salts`` sub-keys from a hash
+of its own values (deterministic, so a retried task sends rows to the same
+place), and the hot keys' dimension rows are repeated once per sub-key.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ DEFAULT_LIMIT = BroadcastLimit()
 
 # A key holding more than this share of the fact rows is joined on its own.
 HOT_KEY_SHARE = 0.001
+# Sub-keys a hot key is spread over when its dimension rows cannot be broadcast.
+HOT_KEY_SALTS = 64
 
 
 def _row_width(df: DataFrame) -> Column:
@@ -131,9 +137,22 @@ def _split_hot_keys(fact, dim_r, key, join, limit, hot_share):
     if not hot:
         return join(fact, dim_r)
     hot_dim = dim_r.where(F.col(dk).isin(hot))
-    if not fits_broadcast(hot_dim, limit):
-        return join(fact, dim_r)
     is_hot = F.col(fk).isin(hot)
-    hot_part = join(fact.where(is_hot), F.broadcast(hot_dim))
+    hot_fact = fact.where(is_hot)
+    if fits_broadcast(hot_dim, limit):
+        hot_part = join(hot_fact, F.broadcast(hot_dim))
+    else:
+        hot_part = _salted_join(hot_fact, hot_dim, fk, dk, join)
     cold_part = join(fact.where(~is_hot | F.col(fk).isNull()), dim_r.where(~F.col(dk).isin(hot)))
     return hot_part.unionByName(cold_part)
+
+
+def _salted_join(fact, dim_r, fk, dk, join, salts: int = HOT_KEY_SALTS):
+    """Left join of hot-key rows, each key spread over ``salts`` sub-keys."""
+    salt = "__salt"
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
+    salted_fact = fact.withColumn(salt, F.pmod(row_hash, F.lit(salts)).cast("int"))
+    salted_dim = dim_r.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    cond = (salted_fact[fk] == salted_dim[dk]) & (salted_fact[salt] == salted_dim[salt])
+    out = [c for c in join(fact, dim_r).columns]
+    return salted_fact.join(salted_dim, cond, "left").select([F.col(f"`{c}`") for c in out])

@@ -21,8 +21,10 @@ def test_lookup_join_paths_agree(spark):
     shuffled = lookup_join(fact, dim, "k", limit=BroadcastLimit(max_rows=0))
     # A tiny hot share makes key 1 (half of the lines) a hot key joined on its own.
     split = lookup_join(fact, dim, "k", limit=BroadcastLimit(max_rows=1), hot_share=0.3)
+    # With nothing broadcastable, the hot key is salted over sub-keys instead.
+    salted = lookup_join(fact, dim, "k", limit=BroadcastLimit(max_rows=0), hot_share=0.3)
     assert len(expected) == 9
-    for df in (broadcast, shuffled, split):
+    for df in (broadcast, shuffled, split, salted):
         assert df.columns == ["k", "v", "name"]
         assert _rows(df) == expected
 

@@ -106,3 +106,14 @@ def test_shuffle_and_hot_key_paths_give_the_same_tables(spark, small, capsys):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" in plan
     assert_same_rows(rich.collect(), duck_rows(small, S.RICH_SALES_SQL))
     assert_same_rows(monthly_sales(tables, limit=tiny).collect(), duck_rows(small, S.MONTHLY_SALES_SQL))
+
+
+def test_salted_hot_key_path_gives_the_same_rich_table(spark, small):
+    from shoplens.operators.enrich import rich_sales
+    from shoplens.operators.joins import BroadcastLimit
+    from shoplens.sources.tables import Tables
+
+    # Nothing may be broadcast, not even the hot keys' own lookup rows, so the
+    # best-selling item is spread over salted sub-keys.
+    rich = rich_sales(Tables(spark, small), limit=BroadcastLimit(max_rows=0))
+    assert_same_rows(rich.collect(), duck_rows(small, S.RICH_SALES_SQL))
