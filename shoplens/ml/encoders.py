@@ -76,21 +76,41 @@ def numeric_stages(numeric=NUMERIC_INPUTS) -> list:
     ]
 
 
-def category_stages(categories=CATEGORY_INPUTS, handle_invalid: str = "error") -> list:
-    """Index categories by descending frequency, then one-hot encode dropping the last.
-
-    ``handle_invalid="keep"`` gives unseen values their own extra index instead
-    of failing, which adds one slot per column.
+def indexer_stage(categories=CATEGORY_INPUTS, handle_invalid: str = "error") -> StringIndexer:
+    """Index each category column by descending frequency, ties by value."""
+    return StringIndexer(inputCols=[filled(c) for c in categories],
+                         outputCols=[f"{c}_index" for c in categories],
+                         stringOrderType="frequencyDesc", handleInvalid=handle_invalid)
+
+
+def category_stages(categories=CATEGORY_INPUTS, handle_invalid: str = "error",
+                    one_hot=None) -> list:
+    """Index categories, then one-hot encode dropping the last value.
+
+    ``one_hot`` lists the columns that get slots (default: all).  A column
+    with a single value owns no slot, and one-hot encoding rejects it, so
+    callers leave such columns out (see :func:`multi_valued`).
+    ``handle_invalid="keep"`` gives unseen values their own extra index
+    instead of failing, which adds one slot per column.
     """
-    return [
-        StringIndexer(inputCols=[filled(c) for c in categories],
-                      outputCols=[f"{c}_index" for c in categories],
-                      stringOrderType="frequencyDesc", handleInvalid=handle_invalid),
-        OneHotEncoder(inputCols=[f"{c}_index" for c in categories],
-                      outputCols=[f"{c}_oh" for c in categories],
-                      dropLast=True, handleInvalid=handle_invalid),
-        VectorAssembler(inputCols=[f"{c}_oh" for c in categories], outputCol="categorical_features"),
-    ]
+    one_hot = list(categories) if one_hot is None else [c for c in categories if c in one_hot]
+    stages = [indexer_stage(categories, handle_invalid)]
+    if one_hot:
+        stages += [
+            OneHotEncoder(inputCols=[f"{c}_index" for c in one_hot],
+                          outputCols=[f"{c}_oh" for c in one_hot],
+                          dropLast=True, handleInvalid=handle_invalid),
+            VectorAssembler(inputCols=[f"{c}_oh" for c in one_hot], outputCol="categorical_features"),
+        ]
+    return stages
+
+
+def multi_valued(monthly, categories=CATEGORY_INPUTS) -> list[str]:
+    """Category columns holding at least two different filled values (one aggregation pass)."""
+    cols = fill_stage(numeric=[], categories=categories, names=[]).transform(monthly)
+    row = cols.agg(*[F.min(filled(c)).alias(f"lo_{c}") for c in categories],
+                   *[F.max(filled(c)).alias(f"hi_{c}") for c in categories]).first()
+    return [c for c in categories if row[f"lo_{c}"] is not None and row[f"lo_{c}"] != row[f"hi_{c}"]]
 
 
 def tokenize_stages(names=NAME_INPUTS) -> list:
@@ -163,22 +183,32 @@ def output_stage() -> SQLTransformer:
         f"features, {LABEL} FROM __THIS__"))
 
 
-def feature_pipeline(handle_invalid: str = "error", legacy_hashing: bool = False) -> Pipeline:
+def feature_pipeline(handle_invalid: str = "error", legacy_hashing: bool = False,
+                     one_hot=None) -> Pipeline:
     """The full encoder: fills, the three blocks, one assembled vector, and the output columns.
 
-    ``legacy_hashing`` counts name tokens with the older hash variant, to
-    reproduce vectors made by the earlier engine version.
+    ``one_hot`` lists the category columns that get one-hot slots (default:
+    all; see :func:`feature_pipeline_for`).  ``legacy_hashing`` counts name
+    tokens with the older hash variant, to reproduce vectors made by the
+    earlier engine version.
     """
+    one_hot = list(CATEGORY_INPUTS) if one_hot is None else list(one_hot)
+    blocks = ["scaled_features", *(["categorical_features"] if one_hot else []), "nlp_features"]
     return Pipeline(stages=[
         fill_stage(),
         *numeric_stages(),
-        *category_stages(handle_invalid=handle_invalid),
+        *category_stages(handle_invalid=handle_invalid, one_hot=one_hot),
         *text_stages(legacy=legacy_hashing),
-        VectorAssembler(inputCols=["scaled_features", "categorical_features", "nlp_features"],
-                        outputCol="features"),
+        VectorAssembler(inputCols=blocks, outputCol="features"),
         output_stage(),
     ])
 
 
+def feature_pipeline_for(monthly, handle_invalid: str = "error",
+                         legacy_hashing: bool = False) -> Pipeline:
+    """:func:`feature_pipeline` with one-hot slots for the multi-valued category columns only."""
+    return feature_pipeline(handle_invalid, legacy_hashing, multi_valued(monthly))
+
+
 def fit_features(monthly, handle_invalid: str = "error", legacy_hashing: bool = False) -> PipelineModel:
-    return feature_pipeline(handle_invalid, legacy_hashing).fit(monthly)
+    return feature_pipeline_for(monthly, handle_invalid, legacy_hashing).fit(monthly)

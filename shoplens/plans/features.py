@@ -69,7 +69,7 @@ def numeric_scaler_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def indexer_pipeline(handle_invalid: str = "error") -> Pipeline:
     return Pipeline(stages=[enc.fill_stage(numeric=[], names=[]),
-                            *enc.category_stages(handle_invalid=handle_invalid)])
+                            enc.indexer_stage(handle_invalid=handle_invalid)])
 
 
 def vocabularies(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -209,7 +209,8 @@ def period_key_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_full(spark: SparkSession, folder: str, root: str, handle_invalid: str = "error"):
     monthly = stored_monthly(spark, folder, root)
-    model = _fit_save(enc.feature_pipeline(handle_invalid), monthly, f"{root}/feature_encoder")
+    model = _fit_save(enc.feature_pipeline_for(monthly, handle_invalid), monthly,
+                      f"{root}/feature_encoder")
     return monthly, model
 
 
@@ -227,7 +228,8 @@ def run_feature_vectors(spark: SparkSession, monthly: DataFrame, out_root: str,
     Returns the fitted model and the path of the vector table (keys, date,
     features, item_cnt_month).
     """
-    model = _fit_save(enc.feature_pipeline(handle_invalid), monthly, f"{out_root}/feature_encoder")
+    model = _fit_save(enc.feature_pipeline_for(monthly, handle_invalid), monthly,
+                      f"{out_root}/feature_encoder")
     model.transform(monthly).write.mode("errorifexists").parquet(f"{out_root}/vectors")
     return model, f"{out_root}/vectors"
 
@@ -253,7 +255,7 @@ def encode_with_saved_state(spark: SparkSession, folder: str, new_month: int = N
     """
     root = run_folder(spark, "encode_saved")
     monthly = stored_monthly(spark, folder, root)
-    _fit_save(enc.feature_pipeline("keep"), monthly.where(F.col("date_block_num") < new_month),
-              f"{root}/feature_encoder")
+    earlier = monthly.where(F.col("date_block_num") < new_month)
+    _fit_save(enc.feature_pipeline_for(earlier, "keep"), earlier, f"{root}/feature_encoder")
     saved = PipelineModel.load(f"{root}/feature_encoder")
     return as_arrays(saved.transform(monthly.where(F.col("date_block_num") == new_month)))

@@ -124,3 +124,17 @@ def test_legacy_hashing_pipeline_saves_and_reloads(spark, small, tmp_path):
     for tok in tokens[key].item_name_tokens:
         want[bucket(murmur3_bytewise_tail(tok.encode("utf-8")), 5)] += 1
     assert legacy[key].item_name_tf == want
+
+
+def test_single_valued_category_owns_no_slot(spark, small):
+    from shoplens.ml.encoders import fit_features
+    from shoplens.ml.layout import slot_layout
+    from shoplens.plans.sales import monthly_table
+
+    # Every row made to hold one shop type: that column contributes no slot.
+    monthly = monthly_table(spark, small).withColumn("shop_type", F.lit("Mall")).limit(3000).cache()
+    model = fit_features(monthly)
+    encoded = model.transform(monthly)
+    layout = slot_layout(spark, model, encoded).collect()
+    assert "shop_type" not in {r.source_column for r in layout}
+    assert {len(r.features) for r in encoded.select("features").collect()} == {len(layout)}
