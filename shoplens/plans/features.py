@@ -65,6 +65,22 @@ def numeric_scaler_state(spark: SparkSession, folder: str) -> DataFrame:
         "slot int, input_name string, std double")
 
 
+def monthly_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and numeric input: mean and sample deviation of the scaled values.
+
+    The deviations come from one fit over all months, so a month whose scaled
+    deviation moves far from 1, or whose mean moves, is one the saved scaler
+    describes poorly: a sign to refit the encoders.
+    """
+    scaled = numeric_feature_scaling(spark, folder)
+    long = scaled.select("date_block_num", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("input_name"), F.col(f"scaled_features_{i}").alias("v"))
+        for i, name in enumerate(enc.NUMERIC_INPUTS)])).alias("x")).select("date_block_num", "x.*")
+    return long.groupBy("date_block_num", "input_name").agg(
+        F.count("v").alias("rows"), F.avg("v").alias("mean_scaled"),
+        F.stddev_samp("v").alias("std_scaled"))
+
+
 # Categorical block -----------------------------------------------------------
 
 def indexer_pipeline(handle_invalid: str = "error") -> Pipeline:

@@ -110,3 +110,16 @@ SELECT slot,
        source_column
 FROM raw
 """)
+
+MONTHLY_FEATURE_DRIFT_SQL = "WITH " + MONTHLY_CTE + ",\n" + _FILLED_NUM + """,
+scaled AS (
+  SELECT date_block_num, """ + ",\n         ".join(
+    f"coalesce(CASE WHEN stddev_samp({c}) OVER () > 0 THEN {c} / stddev_samp({c}) OVER () END, 0)"
+    f" AS {c}" for c in NUMERIC) + """
+  FROM filled),
+long AS (""" + " UNION ALL ".join(
+    f"SELECT date_block_num, '{c}' AS input_name, {c} AS v FROM scaled" for c in NUMERIC) + """)
+SELECT date_block_num, input_name, count(v) AS rows, avg(v) AS mean_scaled,
+       stddev_samp(v) AS std_scaled
+FROM long GROUP BY date_block_num, input_name
+"""

@@ -21,6 +21,7 @@ ORACLES = [
     (features.unseen_category_check, FS.UNSEEN_CATEGORY_CHECK_SQL),
     (features.name_tokens, FS.NAME_TOKENS_SQL),
     (features.feature_slot_layout, FS.FEATURE_SLOT_LAYOUT_SQL),
+    (features.monthly_feature_drift, FS.MONTHLY_FEATURE_DRIFT_SQL),
 ]
 
 
