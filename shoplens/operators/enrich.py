@@ -24,13 +24,6 @@ from shoplens.operators.joins import DEFAULT_LIMIT, BroadcastLimit, fits_broadca
 from shoplens.operators.rollup import attach_attributes, attribute_variants, line_partials
 from shoplens.sources.tables import Tables
 
-RICH_COLUMNS = [
-    "date_block_num", "date", "holiday", "weekend", "dayofyear", "weekofyear",
-    "shop_id", "shop_type", "shop_name", "city_name", "lat", "long", "item_id",
-    "item_name", "item_category_name", "item_cnt_day", "item_price", "usd_rate",
-]
-
-
 def positive_sales(sales: DataFrame) -> DataFrame:
     """Sales lines with a positive quantity; returns, zeros and null quantities drop out."""
     return sales.where(F.col("item_cnt_day") > 0)

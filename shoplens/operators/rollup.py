@@ -19,13 +19,6 @@ from shoplens.sources.schemas import MONTHLY_KEYS
 
 FIXED_ATTRIBUTES = ["shop_name", "shop_type", "city_name", "lat", "long", "item_category_name"]
 
-MONTHLY_COLUMNS = [
-    "date_block_num", "shop_id", "item_id", "shop_name", "shop_type", "city_name", "lat",
-    "long", "item_name", "item_category_name", "min_date", "max_date", "holidays",
-    "weekend_sales", "dayofyear", "weekofyear", "usd_rate", "avg_item_price",
-    "item_cnt_month", "year", "month", "days_range",
-]
-
 # Partial measures: (name, aggregate over rich rows, how partials merge).
 _PARTIALS = [
     ("min_date", F.min, "date", F.min),
