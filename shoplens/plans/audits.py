@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_index, parse_sale_day
 from shoplens.operators.enrich import positive_sales
-from shoplens.operators.joins import lookup_join
+from shoplens.operators.joins import fits_broadcast_all, lookup_join
 from shoplens.session import run_folder
 from shoplens.sources.schemas import DAILY_SALES
 from shoplens.sources.sinks import write_table
@@ -24,14 +24,33 @@ from shoplens.sources.tables import Tables
 SALES_COLUMNS = [f.name for f in DAILY_SALES.fields]
 
 
+def _key_set(keys: DataFrame, key_col: str, flag: str) -> DataFrame:
+    return (keys.select(F.col(key_col).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+            .withColumn(flag, F.lit(True)))
+
+
+def flag_all(fact: DataFrame, checks: list[tuple[DataFrame, str | dict[str, str], str]]) -> DataFrame:
+    """``fact`` with one boolean per (keys, on, flag): whether its key occurs in ``keys``.
+
+    Key sets are reduced to distinct keys, so a line is flagged, never
+    multiplied; null keys never match.  The sizes of all key sets are checked
+    in one bounded job before each is broadcast or joined by shuffle.
+    """
+    parsed = []
+    for keys, on, flag in checks:
+        mapping = {on: on} if isinstance(on, str) else on
+        (fact_key, key_col), = mapping.items()
+        parsed.append((_key_set(keys, key_col, flag), fact_key, flag))
+    small = fits_broadcast_all([k for k, _, _ in parsed])
+    for (key_set, fact_key, flag), fits in zip(parsed, small):
+        fact = lookup_join(fact, key_set, {fact_key: "__k"}, small=fits).withColumn(
+            flag, F.coalesce(F.col(flag), F.lit(False)))
+    return fact
+
+
 def flag_matches(fact: DataFrame, keys: DataFrame, on: str | dict[str, str], flag: str) -> DataFrame:
     """``fact`` with boolean ``flag``: whether its key occurs in ``keys``; null keys never match."""
-    mapping = {on: on} if isinstance(on, str) else on
-    (fact_key, key_col), = mapping.items()
-    key_set = keys.select(F.col(key_col).alias("__k")).where(F.col("__k").isNotNull()).distinct()
-    key_set = key_set.withColumn(flag, F.lit(True))
-    return lookup_join(fact, key_set, {fact_key: "__k"}).withColumn(
-        flag, F.coalesce(F.col(flag), F.lit(False)))
+    return flag_all(fact, [(keys, on, flag)])
 
 
 def with_day_checks(sales: DataFrame) -> DataFrame:
@@ -48,8 +67,8 @@ def sales_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     every other measure is then a sum weighted by that multiplicity.
     """
     t = Tables(spark, folder)
-    lines = flag_matches(t.daily_sales, t.shop_profiles, "shop_id", "known_shop")
-    lines = flag_matches(lines, t.item_catalog, "item_id", "known_item")
+    lines = flag_all(t.daily_sales, [(t.shop_profiles, "shop_id", "known_shop"),
+                                     (t.item_catalog, "item_id", "known_item")])
     distinct = lines.groupBy(*SALES_COLUMNS, "known_shop", "known_item").agg(
         F.count(F.lit(1)).alias("n"))
     d = with_day_checks(distinct)
@@ -147,17 +166,15 @@ def unmatched_lookup_report(spark: SparkSession, folder: str) -> DataFrame:
     """For each of the eight lookups, the positive lines that find no matching row."""
     t = Tables(spark, folder)
     lines = positive_sales(t.daily_sales).withColumn("__day", parse_sale_day("date"))
-    for name in ("shop_profiles", "shop_cities", "shop_coords"):
-        lines = flag_matches(lines, t[name], "shop_id", name)
-    for name in ("item_names_en", "item_catalog"):
-        lines = flag_matches(lines, t[name], "item_id", name)
     # Items whose catalog row names a category that exists.
     categorised = t.item_catalog.join(
         t.item_categories.select("item_category_id").distinct(), "item_category_id", "left_semi")
-    lines = flag_matches(lines, categorised, "item_id", "item_categories")
-    for name in ("holiday_calendar", "usd_rates"):
-        days = t[name].select(parse_sale_day("date").alias("__d"))
-        lines = flag_matches(lines, days, {"__day": "__d"}, name)
+    checks = [(t[name], "shop_id", name) for name in ("shop_profiles", "shop_cities", "shop_coords")]
+    checks += [(t[name], "item_id", name) for name in ("item_names_en", "item_catalog")]
+    checks.append((categorised, "item_id", "item_categories"))
+    checks += [(t[name].select(parse_sale_day("date").alias("__d")), {"__day": "__d"}, name)
+               for name in ("holiday_calendar", "usd_rates")]
+    lines = flag_all(lines, checks)
     counts = lines.agg(*[F.count_if(~F.col(n)).alias(n) for n in ENRICHMENT_LOOKUPS])
     return counts.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("table_name"), F.col(n).cast("bigint").alias("unmatched_lines"))
