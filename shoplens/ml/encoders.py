@@ -120,7 +120,7 @@ def tokenize_stages(names=NAME_INPUTS) -> list:
 def legacy_bucket_counts(tokens: Column, buckets: int = NAME_BUCKETS) -> Column:
     """Token counts per bucket with the older hash variant: Spark SQL's ``hash``, mod buckets.
 
-    Vectors made by the earlier engine version used this hash, which treats
+    Vectors made with older Spark versions used this hash, which treats
     the trailing bytes of a token differently from the standard MurmurHash3.
     """
     def in_bucket(b):
