@@ -189,8 +189,8 @@ def feature_pipeline(handle_invalid: str = "error", legacy_hashing: bool = False
 
     ``one_hot`` lists the category columns that get one-hot slots (default:
     all; see :func:`feature_pipeline_for`).  ``legacy_hashing`` counts name
-    tokens with the older hash variant, to reproduce vectors made by the
-    earlier engine version.
+    tokens with the older hash variant, to reproduce vectors made with older
+    Spark versions.
     """
     one_hot = list(CATEGORY_INPUTS) if one_hot is None else list(one_hot)
     blocks = ["scaled_features", *(["categorical_features"] if one_hot else []), "nlp_features"]
