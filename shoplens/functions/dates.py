@@ -25,6 +25,17 @@ def parse_sale_day(text: Column | str) -> Column:
     return F.when(text.rlike(SALE_DAY_SHAPE), F.try_to_date(text, SALE_DAY_FORMAT))
 
 
+def parse_day(text: Column | str, fmt: str | None = None) -> Column:
+    """Parse day text with ``fmt`` (a Spark datetime pattern), or as a sale day when omitted.
+
+    Text that does not match the pattern, or names an impossible day, gives null.
+    """
+    if fmt is None:
+        return parse_sale_day(text)
+    text = F.col(text) if isinstance(text, str) else text
+    return F.try_to_date(text, fmt)
+
+
 def month_index(day: Column | str) -> Column:
     """Months since January 2013 of a date column."""
     day = F.col(day) if isinstance(day, str) else day

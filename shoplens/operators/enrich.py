@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.categories import relabel_category
-from shoplens.functions.dates import parse_sale_day
+from shoplens.functions.dates import parse_day, parse_sale_day
 from shoplens.operators.joins import DEFAULT_LIMIT, BroadcastLimit, fits_broadcast_all, lookup_join
 from shoplens.operators.rollup import attach_attributes, attribute_variants, line_partials
 from shoplens.sources.tables import Tables
@@ -94,13 +94,18 @@ def item_dimension(
     return out.select(cols)
 
 
-def day_dimension(holiday_calendar: DataFrame, usd_rates: DataFrame) -> DataFrame:
-    """Calendar flags and dollar rate by parsed day; rows whose day text fails to parse drop out."""
+def day_dimension(holiday_calendar: DataFrame, usd_rates: DataFrame,
+                  calendar_format: str | None = None, rates_format: str | None = None) -> DataFrame:
+    """Calendar flags and dollar rate by parsed day; rows whose day text fails to parse drop out.
+
+    Each file's day text is parsed with its own format (default: the sale-day
+    shape), and the join is on dates, so files in different formats still match.
+    """
     cal = holiday_calendar.select(
-        parse_sale_day("date").alias("day"), "holiday", "weekend"
+        parse_day("date", calendar_format).alias("day"), "holiday", "weekend"
     ).where(F.col("day").isNotNull())
     fx = usd_rates.select(
-        parse_sale_day("date").alias("day"), F.col("cur_rate").alias("usd_rate")
+        parse_day("date", rates_format).alias("day"), F.col("cur_rate").alias("usd_rate")
     ).where(F.col("day").isNotNull())
     return cal.join(fx, "day", "full_outer")
 

@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shoplens.functions.categories import CATEGORY_LABELS, relabel_category, relabel_sql
-from shoplens.functions.dates import month_index, parse_sale_day, period_key
+from shoplens.functions.dates import month_index, parse_day, parse_sale_day, period_key
 from shoplens.functions.text import fill_text
 from shoplens.ml.encoders import fill_text_sql
 
@@ -50,3 +50,14 @@ def test_relabel_by_id_ranges_and_keep_other_names(spark):
     for r in rows:
         want = labels.get(r.item_category_id, f"raw {r.item_category_id}")
         assert r.l == want and r.s == want
+
+
+def test_day_lookups_in_other_formats_join_on_dates(spark):
+    from shoplens.operators.enrich import day_dimension
+
+    cal = spark.createDataFrame([("2013-01-05", 1, 1)], "date string, holiday int, weekend int")
+    fx = spark.createDataFrame([("05.01.2013", 30.5), ("5.1.2013", 31.0)], "date string, cur_rate double")
+    rows = day_dimension(cal, fx, calendar_format="yyyy-MM-dd").collect()
+    assert sorted((r.day, r.holiday, r.usd_rate) for r in rows) == [
+        (dt.date(2013, 1, 5), 1, 30.5), (dt.date(2013, 1, 5), 1, 31.0)]
+    assert spark.range(1).select(parse_day(F.lit("2013-02-31"), "yyyy-MM-dd")).first()[0] is None
