@@ -2,9 +2,11 @@
 
 The store keeps mergeable partial measures (sums, counts, first and last
 day) per month, shop and item, so a batch of lines, late ones for past
-months included, is folded in without rereading old lines.  Only the months
-a batch touches are rewritten.  Shop and item attributes attach when the
-table is read, as in the batch monthly table.
+months included, is folded in without rereading old lines.  The state is
+split into parts by month and by a hash bucket of (shop, item); a merge
+rewrites only the parts its lines fall into, so a few late lines for an old
+month rewrite a few buckets of that month, not the month.  Shop and item
+attributes attach when the table is read, as in the batch monthly table.
 
 Commits are atomic through numbered manifests: a merge writes the new month
 files to fresh folders and then publishes a new manifest naming every
@@ -28,15 +30,21 @@ from shoplens.sources.sinks import list_children, read_text_file, rename_path, w
 from shoplens.sources.tables import Tables
 
 _NULL_MONTH = "null"
+# Groups per part the store aims for when it sizes its buckets from the
+# initial load; the bucket count is then fixed and kept in the manifests.
+TARGET_PART_ROWS = 2_000_000
 
 
 class MonthlyStore:
     """The monthly table under ``root``, fed by batches of sales lines enriched with ``lookups``."""
 
-    def __init__(self, spark: SparkSession, root: str, lookups: Tables):
+    def __init__(self, spark: SparkSession, root: str, lookups: Tables, buckets: int | None = None):
+        """``buckets`` fixes the hash buckets per month; by default the first merge sizes
+        them so a (month, bucket) part holds about ``TARGET_PART_ROWS`` groups."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.lookups = lookups
+        self.buckets = buckets
 
     # Manifests -------------------------------------------------------------
 
@@ -44,10 +52,10 @@ class MonthlyStore:
         return f"{self.root}/_manifests"
 
     def manifest(self) -> dict:
-        """The latest committed manifest: month folders and applied batch ids."""
+        """The latest committed manifest: part folders and applied batch ids."""
         names = [n for n in list_children(self.spark, self._manifest_dir()) if n.endswith(".json")]
         if not names:
-            return {"version": 0, "months": {}, "batches": []}
+            return {"version": 0, "buckets": self.buckets, "parts": {}, "batches": []}
         text = read_text_file(self.spark, f"{self._manifest_dir()}/{max(names)}")
         return json.loads(text)
 
@@ -67,7 +75,7 @@ class MonthlyStore:
 
     def partials(self) -> DataFrame | None:
         """All stored partial measures, or None while the store is empty."""
-        return self._read(list(self.manifest()["months"].values()))
+        return self._read(list(self.manifest()["parts"].values()))
 
     def monthly(self) -> DataFrame:
         """The current monthly table (22 columns, one row per month, shop and item)."""
@@ -78,6 +86,12 @@ class MonthlyStore:
 
     # Merging ---------------------------------------------------------------
 
+    def _size_buckets(self, partials: DataFrame) -> int:
+        """Buckets per month so the largest month's parts hold about TARGET_PART_ROWS groups."""
+        row = partials.groupBy("date_block_num").count().agg(F.max("count")).first()
+        largest = row[0] or 0
+        return max(1, -(-largest // TARGET_PART_ROWS))
+
     def applied(self, batch_id: str) -> bool:
         return batch_id in self.manifest()["batches"]
 
@@ -86,18 +100,29 @@ class MonthlyStore:
         manifest = self.manifest()
         if batch_id in manifest["batches"]:
             return False
-        new = line_partials(dated_lines(self.lookups, lines))
-        month_key = F.coalesce(F.col("date_block_num").cast("string"), F.lit(_NULL_MONTH))
-        # The months a batch touches are few (one row each), so they are listed on the driver.
-        touched = [r[0] for r in new.select(month_key.alias("m")).distinct().collect()]
-        old_folders = [manifest["months"][m] for m in touched if m in manifest["months"]]
+        # Sizing, listing the touched parts and the write all read the batch's
+        # partials, so they are kept for the length of the merge.
+        new = line_partials(dated_lines(self.lookups, lines)).persist()
+        try:
+            self._merge(manifest, batch_id, new)
+        finally:
+            new.unpersist()
+        return True
+
+    def _merge(self, manifest: dict, batch_id: str, new: DataFrame) -> None:
+        buckets = manifest.get("buckets") or self.buckets or self._size_buckets(new)
+        part = F.concat_ws(
+            "-", F.coalesce(F.col("date_block_num").cast("string"), F.lit(_NULL_MONTH)),
+            F.pmod(F.xxhash64("shop_id", "item_id"), F.lit(buckets)).cast("string"))
+        # At most months x buckets parts exist, so the touched ones are listed on the driver.
+        touched = [r[0] for r in new.select(part.alias("p")).distinct().collect()]
+        old_folders = [manifest["parts"][p] for p in touched if p in manifest["parts"]]
         old = self._read(old_folders)
         merged = combine_key_partials(new if old is None else old.unionByName(new))
         out = f"{self.root}/data/{uuid.uuid4().hex}"
-        merged.withColumn("month_key", month_key).write.partitionBy("month_key").parquet(out)
-        months = dict(manifest["months"])
-        for m in touched:
-            months[m] = f"{out}/month_key={m}"
-        self._commit({"version": manifest["version"] + 1, "months": months,
+        merged.withColumn("part", part).write.partitionBy("part").parquet(out)
+        parts = dict(manifest["parts"])
+        for p in touched:
+            parts[p] = f"{out}/part={p}"
+        self._commit({"version": manifest["version"] + 1, "buckets": buckets, "parts": parts,
                       "batches": [*manifest["batches"], batch_id]})
-        return True

@@ -73,8 +73,8 @@ def _slices(sales, cuts):
 def test_upsert_equals_full_build_and_ignores_replays(spark, small):
     tables = Tables(spark, small)
     expected = duck_rows(small, MONTHLY_SALES_SQL)
-    for cuts in ([0.5], [0.2, 0.6, 0.9]):
-        store = MonthlyStore(spark, fresh_dir(), tables)
+    for cuts, buckets in (([0.5], None), ([0.2, 0.6, 0.9], 4)):
+        store = MonthlyStore(spark, fresh_dir(), tables, buckets=buckets)
         parts = _slices(tables.daily_sales, cuts)
         for i, part in enumerate(parts):
             assert store.merge(f"b{i}", part)
@@ -88,6 +88,8 @@ def test_upsert_left_whole_when_a_merge_stops(spark, small):
     store = MonthlyStore(spark, fresh_dir(), tables)
     store.merge("first", parts[0])
     before = sorted(map(tuple, store.monthly().collect()), key=repr)
+    # Parts are (month, bucket) pairs; a merge rewrites only those its lines fall into.
+    assert all("-" in p for p in store.manifest()["parts"])
     # Stop midway: new month files written, but the manifest never committed.
     spark.range(1).write.parquet(f"{store.root}/data/stopped")
     assert sorted(map(tuple, store.monthly().collect()), key=repr) == before
