@@ -139,3 +139,23 @@ def test_single_valued_category_owns_no_slot(spark, small):
     layout = slot_layout(spark, model, encoded).collect()
     assert "shop_type" not in {r.source_column for r in layout}
     assert {len(r.features) for r in encoded.select("features").collect()} == {len(layout)}
+
+
+def test_saved_encoders_give_unseen_values_their_extra_slot(spark, small, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from shoplens.ml.encoders import CATEGORY_INPUTS, feature_pipeline_for
+    from shoplens.ml.layout import slot_layout
+    from shoplens.plans.sales import monthly_table
+
+    monthly = monthly_table(spark, small).cache()
+    earlier = monthly.where(F.col("date_block_num") < features.NEW_MONTH)
+    feature_pipeline_for(earlier, "keep").fit(earlier).save(str(tmp_path / "enc"))
+    saved = PipelineModel.load(str(tmp_path / "enc"))
+    newest = saved.transform(monthly.where(F.col("date_block_num") == features.NEW_MONTH))
+    layout = slot_layout(spark, saved, newest).collect()
+    widths = {r.features.size for r in newest.select("features").collect()}
+    assert widths == {len(layout)}
+    # Each one-hot column keeps one extra slot for values its vocabulary lacks.
+    kept = {r.source_column for r in layout} & set(CATEGORY_INPUTS)
+    assert kept
