@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import hash_tree, pseudonyms, source_mix, url_filter
+from shoplens.llm import grammar_tokens, hash_tree, positional_index, pseudonyms, source_mix, url_filter
+from shoplens.session import run_folder
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 SHARDS = hash_tree.even_tree(regions=2, racks=3, shards=4)
@@ -22,6 +25,26 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pseudonyms.pseudonymise(docs, PSEUDONYM_KEY)
 
 
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, length and checksum of each document's token ids, read back from the compressed token files.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names; id 2 ends each document.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    path = run_folder(spark, "tokens")
+    grammar_tokens.write_tokens(_table(spark, folder, "documents"), definition, path, end=2)
+    return grammar_tokens.token_digests(spark, path)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document belong to passages of the benchmark, and of which items."""
+    found = positional_index.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+
+
 def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix to the target weights takes."""
     return source_mix.mix_report(_table(spark, folder, "documents")).select(
