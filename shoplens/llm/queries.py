@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import grammar_tokens, hash_tree, positional_index, pseudonyms, source_mix, url_filter
+from shoplens.llm import (
+    grammar_tokens, hash_tree, positional_index, pseudonyms, repeated_windows, simhash_groups, source_mix, url_filter,
+)
 from shoplens.session import run_folder
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -45,6 +47,18 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to passages that stand earlier in the corpus, and a digest of the rest."""
+    docs = _table(spark, folder, "documents")
+    return repeated_windows.without_repeats(docs, with_text=False).drop("kept_text")
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and its group of near-duplicates."""
+    groups = simhash_groups.near_duplicate_groups(_table(spark, folder, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix to the target weights takes."""
     return source_mix.mix_report(_table(spark, folder, "documents")).select(
