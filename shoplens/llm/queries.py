@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    grammar_tokens, hash_tree, positional_index, pseudonyms, repeated_windows, simhash_groups, source_mix, url_filter,
+    grammar_tokens, hash_tree, positional_index, pseudonyms, repeated_windows, simhash_groups, source_mix, toxicity,
+    url_filter, vector_groups,
 )
 from shoplens.session import run_folder
 
@@ -47,6 +48,24 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
 
 
+def _held_out() -> Column:
+    """Whether a document's label is never learned from; that is a third of them, by checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def learnable_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that the toxicity classifier may be fitted on."""
+    return _table(spark, folder, "labels").filter(~_held_out())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity; a third of the documents, chosen by checksum, is never learned from."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, learnable_labels(spark, folder))
+    return model.score(docs.select("doc_id", "text")).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to passages that stand earlier in the corpus, and a digest of the rest."""
     docs = _table(spark, folder, "documents")
@@ -59,6 +78,11 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near-duplicates each embedding has, and its group."""
+    return vector_groups.linked_vectors(_table(spark, folder, "embeddings"))
+
+
 def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix to the target weights takes."""
     return source_mix.mix_report(_table(spark, folder, "documents")).select(
