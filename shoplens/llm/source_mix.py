@@ -83,7 +83,9 @@ def mix_slots(targets: DataFrame, seed: int, block: int = BLOCK, shard_slots: in
     rows = (rows.withColumn("first", upto - F.col("slots"))
             .withColumn("all_slots", F.sum("slots").over(Window.partitionBy())).filter(F.col("slots") > 0))
     chunks = rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / CHUNK))))
-    spread = chunks.repartition(F.col("source"), F.col("chunk"))
+    # A fixed number of parts: the rows are few and small, but each becomes thousands.
+    parts = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(parts, "source", "chunk")
     last = F.least((F.col("chunk") + 1) * CHUNK, F.col("slots")) - 1
     slots = spread.withColumn("n", F.explode(F.sequence(F.col("chunk") * CHUNK, last)))
     at = permute_index(F.col("first") + F.col("n"), F.col("all_slots"), F.lit(seed))
@@ -149,16 +151,18 @@ def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
     words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     turns = F.sequence(F.lit(1), F.array_max(F.transform("_runs", lambda r: r.copies)))
 
-    def one_pass(turn: Column) -> Column:
+    def one_pass(split: Column, turn: Column) -> Column:
         used = F.filter("_runs", lambda r: r.copies >= turn)
         cut = F.transform(used, lambda r: F.array_join(
-            F.slice(F.col("_words"), (r["from"] + 1).cast("int"), r.words.cast("int")), ""))
+            F.slice(split, (r["from"] + 1).cast("int"), r.words.cast("int")), ""))
         return F.array_join(cut, "")
 
-    separated = F.array_join(F.transform(turns, lambda t: F.rtrim(one_pass(t))), "\n")
+    # The outer transform splits a text once, not for every run.
+    separated = F.transform(F.array(words), lambda split: F.array_join(
+        F.transform(turns, lambda t: F.rtrim(one_pass(split, t))), "\n"))[0]
     keyed = docs.withColumn("_row", F.xxhash64("source", "text")).dropDuplicates(["doc_id", "_row"])
     mixed = (keyed.join(runs, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_key")))
-             .withColumn("_words", words).withColumn("text", separated))
+             .withColumn("text", separated))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(*docs.columns)
