@@ -1,6 +1,6 @@
 import json
 
-from conftest import fresh_dir
+from helpers import fresh_dir
 
 from shoplens.__main__ import main
 

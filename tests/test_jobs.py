@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from conftest import fresh_dir
+from helpers import fresh_dir
 from oracle import assert_same_rows, duck_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F

@@ -1,7 +1,7 @@
 import datetime as dt
 
 import pytest
-from conftest import fresh_dir, write_tables
+from helpers import fresh_dir, write_tables
 from oracle import assert_same_rows, duck_rows
 from pyspark.sql import functions as F
 
