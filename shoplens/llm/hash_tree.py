@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.storage import whole_row
+
 # region name -> rack name -> shard number -> weight
 Tree = dict[str, dict[str, dict[int, float]]]
 
@@ -84,14 +86,13 @@ def number_slots(df: DataFrame, group: str, order: list[str], slot: str = "slot"
     slots in no fixed order.  An existing column named like ``slot`` is replaced.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64(*order), F.lit(parts)).alias("_part")
     df = df.drop(slot)
-    counts = df.select(F.col(group).alias("_group"), part).groupBy("_group", "_part").count()
-    before = F.sum("count").over(Window.partitionBy("_group").orderBy("_part")) - F.col("count")
-    # At most one row for each group and part.
-    starts = counts.select("_group", F.col("_part").alias("_of"), before.alias("_start"))
-    place = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order)) - 1
-    return (df.withColumn("_part", part).withColumn("_place", place)
-            .join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_of")))
-            .withColumn(slot, F.col("_start") + F.col("_place"))
-            .drop("_part", "_place", "_group", "_of", "_start"))
+    keys = [F.col(c).alias(f"key{i}") for i, c in enumerate(order)]
+    rows = df.select(whole_row(df), F.col(group).alias("group"), F.pmod(F.xxhash64(*order), F.lit(parts)).alias("part"), *keys)
+    counts = rows.groupBy("group", "part").count()  # at most one row for each group and part
+    before = F.sum("count").over(Window.partitionBy("group").orderBy("part")) - F.col("count")
+    starts = counts.select(F.col("group").alias("in_group"), F.col("part").alias("in_part"), before.alias("start"))
+    place = F.row_number().over(Window.partitionBy("group", "part").orderBy(*[f"key{i}" for i in range(len(order))])) - 1
+    return (rows.withColumn("place", place)
+            .join(starts, F.col("group").eqNullSafe(F.col("in_group")) & (F.col("part") == F.col("in_part")))
+            .select("row.*", (F.col("start") + F.col("place")).alias(slot)))

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import saved, whole_row
 
 SEGMENT_WORDS = 1_000_000
 WINDOW = 13
@@ -215,6 +215,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated documents, with the same columns."""
-    bad = contamination(docs, benchmark).filter("contaminated").select(
-        F.col("doc_id").alias("_id"), F.col("row_key").alias("_key")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_anti")
+    bad = contamination(docs, benchmark).filter("contaminated").select("doc_id", "row_key").distinct()
+    rows = docs.select(whole_row(docs), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+    return rows.join(bad, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("row_key")), "left_anti").select("row.*")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.feistel import permute_pair
+from shoplens.llm.storage import whole_row
 
 TEXT_ROUNDS = 8
 EMAIL = r"(?<![\w.%+\-])[A-Za-z0-9][\w.%+\-]{0,63}@[A-Za-z0-9][A-Za-z0-9.\-]{0,250}\.[A-Za-z]{2,24}"
@@ -169,14 +170,13 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", changed: str = "
     The key decides the permutations; keep it secret and use one key for all tables whose
     values should stay linked.  Null texts stay null.  A column named ``changed`` is replaced.
     """
-    found = F.regexp_extract_all(text, F.lit(f"({ANY})"), 1)
-    likely = F.col(text).rlike(r"@|[0-9][0-9.\-/ ()]*[0-9]")
-    rows = docs.withColumn("_found", F.when(likely, found))
-    new = F.transform("_found", lambda v: pseudonym(v, key))
-    between = F.split(F.col(text), ANY, -1)
-    joined = F.array_join(F.zip_with(between, F.col("_new"), lambda x, y: F.concat(x, F.coalesce(y, F.lit("")))), "")
-    count = F.size(F.filter(F.zip_with("_found", "_new", lambda x, y: x != y), lambda d: d))
-    hit = F.size("_found") > 0
-    return (rows.withColumn("_new", F.when(hit, new))
-            .withColumn(changed, F.when(hit, count).otherwise(0))
-            .withColumn(text, F.when(hit, joined).otherwise(F.col(text))).drop("_found", "_new"))
+    docs = docs.drop(changed)
+    whole = F.col(f"row.`{text}`")
+    likely = whole.rlike(r"@|[0-9][0-9.\-/ ()]*[0-9]")
+    rows = docs.select(whole_row(docs)).withColumn("found", F.when(likely, F.regexp_extract_all(whole, F.lit(f"({ANY})"), 1)))
+    hit = F.size("found") > 0
+    rows = rows.withColumn("new", F.when(hit, F.transform("found", lambda v: pseudonym(v, key))))
+    joined = F.array_join(F.zip_with(F.split(whole, ANY, -1), "new", lambda x, y: F.concat(x, F.coalesce(y, F.lit("")))), "")
+    count = F.size(F.filter(F.zip_with("found", "new", lambda x, y: x != y), lambda d: d))
+    columns = [F.when(hit, joined).otherwise(whole).alias(text) if c == text else F.col(f"row.`{c}`") for c in docs.columns]
+    return rows.select(*columns, F.when(hit, count).otherwise(0).alias(changed))

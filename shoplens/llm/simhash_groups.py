@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components, forest
 from shoplens.llm.grouped import complete_groups
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import saved, whole_row
 
 SHINGLE = 3
 MAX_BITS = 2  # what the keys are built for
@@ -171,7 +171,7 @@ def first_of_each_group(docs: DataFrame, shingle: int = SHINGLE, bits: int = MAX
     Rows that share that id and the text are all the same document; one of them stays.
     """
     groups = near_duplicate_groups(docs, shingle, bits)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min("row_key").alias("_key"))
-    mine = docs.withColumn("_row", F.xxhash64("text"))
-    found = mine.join(kept, F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("_row") == F.col("_key")), "left_semi")
-    return found.dropDuplicates(["doc_id", "_row"]).select(*docs.columns)
+    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min("row_key").alias("row_key"))
+    rows = docs.select(whole_row(docs), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+    found = rows.join(kept, F.col("id").eqNullSafe(F.col("component_id")) & (F.col("key") == F.col("row_key")), "left_semi")
+    return found.dropDuplicates(["id", "key"]).select("row.*")

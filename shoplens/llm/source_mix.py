@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.feistel import permute_index
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import saved, whole_row
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)  # of the sources in code point order, repeating
@@ -146,23 +146,23 @@ def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
     sizes = saved(document_sizes(docs), "mix-sizes")
     targets = saved(source_targets(sizes), "mix-targets")
     pieces = taken_pieces(packed(sizes), mix_slots(targets, seed)).filter(F.col("copies") > 0)
-    runs = pieces.groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key")).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("start"), F.col("from"), F.col("words"), F.col("copies")))).alias("_runs"))
-    words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    turns = F.sequence(F.lit(1), F.array_max(F.transform("_runs", lambda r: r.copies)))
+    runs = pieces.groupBy("doc_id", "row_key").agg(F.sort_array(F.collect_list(F.struct("start", "from", "words", "copies"))).alias("runs"))
+    words = F.split(F.regexp_replace("row.text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    turns = F.sequence(F.lit(1), F.array_max(F.transform("runs", lambda r: r.copies)))
 
     def one_pass(split: Column, turn: Column) -> Column:
-        used = F.filter("_runs", lambda r: r.copies >= turn)
+        used = F.filter("runs", lambda r: r.copies >= turn)
         cut = F.transform(used, lambda r: F.array_join(
             F.slice(split, (r["from"] + 1).cast("int"), r.words.cast("int")), ""))
         return F.array_join(cut, "")
 
     # The outer transform splits a text once, not for every run.
-    separated = F.transform(F.array(words), lambda split: F.array_join(
+    text = F.transform(F.array(words), lambda split: F.array_join(
         F.transform(turns, lambda t: F.rtrim(one_pass(split, t))), "\n"))[0]
-    keyed = docs.withColumn("_row", F.xxhash64("source", "text")).dropDuplicates(["doc_id", "_row"])
-    mixed = (keyed.join(runs, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_key")))
-             .withColumn("text", separated))
+    rows = docs.select(whole_row(docs), F.col("doc_id").alias("id"), F.xxhash64("source", "text").alias("key")).dropDuplicates(["id", "key"])
+    mixed = rows.join(runs, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("row_key"))).select(
+        F.col("row").withField("text", text).alias("row"))
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+        length = F.length("row.text").cast(docs.schema["n_chars"].dataType)
+        mixed = mixed.select(F.col("row").withField("n_chars", length).alias("row"))
+    return mixed.select("row.*")

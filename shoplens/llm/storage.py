@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shoplens.session import run_folder
 
@@ -16,3 +17,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def whole_row(df: DataFrame) -> Column:
+    """All columns of ``df`` as one struct ``row``, so that no helper column can clash with them."""
+    return F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row")

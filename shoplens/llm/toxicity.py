@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from shoplens.llm.storage import saved
 
@@ -118,8 +119,7 @@ def _with_features(rows: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
             values = [features(t.as_py(), known[i]) for t, i in zip(batch.column("text"), batch.column("lexicon").to_pylist())]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(values, pa.list_(pa.float64()))], names=[*names, "features"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others)
-    return rows.mapInArrow(run, schema + ", features array<double>")
+    return rows.mapInArrow(run, StructType([*others, StructField("features", ArrayType(DoubleType()))]))
 
 
 @dataclass
@@ -132,16 +132,14 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with the column ``text`` replaced by ``score``, from 0 to 1."""
+        """``docs`` with the column ``text`` replaced by ``score``, from 0 to 1; an older ``score`` is dropped."""
+        others = F.struct(*[docs[c] for c in docs.columns if c not in ("text", "score")])
+        rows = docs.select(others.alias("others"), "text")
         if self.trees is None:
-            return docs.drop("text").withColumn("score", F.lit(self.constant))
-        rows = _with_features(docs.withColumn("lexicon", F.lit(0)), [self.lexicon])
-        return self._calibrated(rows.withColumn("features", array_to_vector("features")))
-
-    def _calibrated(self, rows: DataFrame) -> DataFrame:
-        scored = _raw(self.trees, rows)
-        out = self.calibration.transform(scored)
-        return out.withColumn("score", F.greatest(F.least("score", F.lit(1.0)), F.lit(0.0))).drop("features", "raw")
+            return rows.select("others.*", F.lit(self.constant).alias("score"))
+        rows = _with_features(rows.withColumn("lexicon", F.lit(0)), [self.lexicon])
+        scored = self.calibration.transform(_raw(self.trees, rows.withColumn("features", array_to_vector("features"))))
+        return scored.select("others.*", F.greatest(F.least("score", F.lit(1.0)), F.lit(0.0)).alias("score"))
 
 
 def _raw(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
@@ -177,5 +175,5 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """``docs`` without the texts that score ``threshold`` or more, with the same columns."""
-    scored = model.score(docs.withColumn("_text", F.col("text")))
-    return scored.filter(F.col("score") < threshold).withColumnRenamed("_text", "text").select(*docs.columns)
+    scored = model.score(docs.select(F.struct(*docs.columns).alias("row"), "text"))
+    return scored.filter(F.col("score") < threshold).select("row.*")
