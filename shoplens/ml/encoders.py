@@ -52,7 +52,7 @@ def fill_number_sql(column: str) -> str:
 
 def fill_text_sql(column: str) -> str:
     """SQL: edge characters at or below U+0020 removed; null or empty text becomes NA."""
-    stripped = f"regexp_replace(`{column}`, '^{_EDGE_SQL}+|{_EDGE_SQL}+$', '')"
+    stripped = f"regexp_replace(`{column}`, '^{_EDGE_SQL}+|{_EDGE_SQL}+\\\\z', '')"
     return f"CASE WHEN {stripped} IS NULL OR {stripped} = '' THEN 'NA' ELSE {stripped} END"
 
 
@@ -61,9 +61,13 @@ def filled(column: str) -> str:
 
 
 def fill_stage(numeric=NUMERIC_INPUTS, categories=CATEGORY_INPUTS, names=NAME_INPUTS) -> SQLTransformer:
-    """Adds ``<column>_filled`` for every encoder input."""
+    """Adds ``<column>_filled`` for every encoder input.
+
+    Names are lower-cased here: the tokenizer's own lower-casing depends on the JVM's locale.
+    """
     exprs = [f"{fill_number_sql(c)} AS {filled(c)}" for c in numeric]
-    exprs += [f"{fill_text_sql(c)} AS {filled(c)}" for c in [*categories, *names]]
+    exprs += [f"{fill_text_sql(c)} AS {filled(c)}" for c in categories]
+    exprs += [f"lower({fill_text_sql(c)}) AS {filled(c)}" for c in names]
     return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
 
 

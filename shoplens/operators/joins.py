@@ -1,17 +1,14 @@
 """Left lookups of a large fact table against dimension tables.
 
-A dimension is broadcast only after a bounded check proves it small: the
-check reads at most ``max_rows + 1`` rows and sums their byte width, so its
-cost does not grow with the dimension.  A dimension that fails the check is
-joined by shuffle.  Because a single key (a best-selling item, say) may hold
-a large share of the fact rows, the shuffle path first finds the hot keys in
-one bounded-memory pass (Spark's frequent-items sketch, which keeps at most
-``1 / hot_share`` counters), joins their fact rows against a broadcast of
-just their dimension rows, and shuffles only the remaining rows.  When even
-the hot keys' dimension rows are too many to broadcast, the hot rows are
-salted instead: each hot fact row takes one of ``salts`` sub-keys from a hash
-of its own values (deterministic, so a retried task sends rows to the same
-place), and the hot keys' dimension rows are repeated once per sub-key.
+A dimension is broadcast only after its rows and bytes have been counted and
+found few; the count is one aggregation that leaves the rows where they are.
+A larger dimension is joined by shuffle, and the fact table is still read
+once.  Because a single key (a best-selling item, say) may hold a large share
+of the fact rows, one bounded-memory pass (Spark's frequent-items sketch,
+which keeps at most ``1 / hot_share`` counters) first finds the hot keys.
+Their fact rows are spread over ``HOT_KEY_SALTS`` sub-keys by a hash of their
+own values (deterministic, so a retried task sends rows to the same place),
+and only their dimension rows are repeated, once per sub-key.
 """
 
 from __future__ import annotations
@@ -34,9 +31,9 @@ class BroadcastLimit:
 
 DEFAULT_LIMIT = BroadcastLimit()
 
-# A key holding more than this share of the fact rows is joined on its own.
+# A key holding more than this share of the fact rows is hot.
 HOT_KEY_SHARE = 0.001
-# Sub-keys a hot key is spread over when its dimension rows cannot be broadcast.
+# Sub-keys a hot key is spread over in a shuffle join.
 HOT_KEY_SALTS = 64
 
 
@@ -53,24 +50,16 @@ def _row_width(df: DataFrame) -> Column:
 
 
 def fits_broadcast(df: DataFrame, limit: BroadcastLimit = DEFAULT_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit.max_rows`` rows and ``limit.max_bytes`` bytes.
-
-    Reads at most ``max_rows + 1`` rows, so the check itself is bounded.
-    """
-    probe = df.limit(limit.max_rows + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(_row_width(df)).alias("b")
-    ).first()
-    n, b = probe["n"], probe["b"] or 0
-    return n <= limit.max_rows and b <= limit.max_bytes
+    """True when ``df`` has at most ``limit.max_rows`` rows and ``limit.max_bytes`` bytes."""
+    return fits_broadcast_all([df], limit)[0]
 
 
 def fits_broadcast_all(dfs: list[DataFrame], limit: BroadcastLimit = DEFAULT_LIMIT) -> list[bool]:
-    """:func:`fits_broadcast` for several tables at once, in a single bounded job."""
+    """:func:`fits_broadcast` for several tables at once, in a single job."""
     if not dfs:
         return []
     probes = [
-        df.limit(limit.max_rows + 1)
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(_row_width(df)).alias("b"))
+        df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_width(df)).alias("b"))
         .select(F.lit(i).alias("i"), "n", "b")
         for i, df in enumerate(dfs)
     ]
@@ -123,36 +112,24 @@ def lookup_join(
         return join(fact, F.broadcast(dim_r))
     if len(rkeys) != 1 or fact.isStreaming:
         return join(fact, dim_r)
-    return _split_hot_keys(fact, dim_r, rkeys[0], join, limit, hot_share)
+    return _salted_join(fact, dim_r, rkeys[0], out_cols, hot_share)
 
 
-def _split_hot_keys(fact, dim_r, key, join, limit, hot_share):
-    """Join hot keys by broadcast of their few dimension rows, the rest by shuffle."""
+def _salted_join(fact: DataFrame, dim: DataFrame, key: tuple[str, str], out_cols: list[Column],
+                 hot_share: float) -> DataFrame:
+    """Left shuffle join that spreads hot keys over several tasks and reads both sides once."""
     fk, dk = key
     # Every key above the share is returned, with possible false positives; at
     # most 1 / hot_share candidates come back, so the list is bounded.  A false
-    # positive is harmless: its rows are joined correctly on the broadcast side.
+    # positive is harmless: its rows are only spread without need.
     found = fact.select(fk).stat.freqItems([fk], support=hot_share).first()[0]
     hot = [k for k in found if k is not None]
     if not hot:
-        return join(fact, dim_r)
-    hot_dim = dim_r.where(F.col(dk).isin(hot))
-    is_hot = F.col(fk).isin(hot)
-    hot_fact = fact.where(is_hot)
-    if fits_broadcast(hot_dim, limit):
-        hot_part = join(hot_fact, F.broadcast(hot_dim))
-    else:
-        hot_part = _salted_join(hot_fact, hot_dim, fk, dk, join)
-    cold_part = join(fact.where(~is_hot | F.col(fk).isNull()), dim_r.where(~F.col(dk).isin(hot)))
-    return hot_part.unionByName(cold_part)
-
-
-def _salted_join(fact, dim_r, fk, dk, join, salts: int = HOT_KEY_SALTS):
-    """Left join of hot-key rows, each key spread over ``salts`` sub-keys."""
-    salt = "__salt"
+        return fact.join(dim, fact[fk] == dim[dk], "left").select(out_cols)
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
-    salted_fact = fact.withColumn(salt, F.pmod(row_hash, F.lit(salts)).cast("int"))
-    salted_dim = dim_r.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    cond = (salted_fact[fk] == salted_dim[dk]) & (salted_fact[salt] == salted_dim[salt])
-    out = [c for c in join(fact, dim_r).columns]
-    return salted_fact.join(salted_dim, cond, "left").select([F.col(f"`{c}`") for c in out])
+    sub_key = F.when(F.col(fk).isin(hot), F.pmod(row_hash, F.lit(HOT_KEY_SALTS))).otherwise(0)
+    copies = F.when(F.col(dk).isin(hot), F.sequence(F.lit(0), F.lit(HOT_KEY_SALTS - 1))).otherwise(F.array(F.lit(0)))
+    salted = fact.withColumn("__salt", sub_key.cast("int"))
+    repeated = dim.withColumn("__dim_salt", F.explode(copies))
+    same = (F.col(fk) == F.col(dk)) & (F.col("__salt") == F.col("__dim_salt"))
+    return salted.join(repeated, same, "left").select(out_cols)

@@ -4,7 +4,8 @@ The exact p-quantile is the smallest value v with at least p * n of the n
 non-null values at or below v, so it is always a value of the column.  The
 column is first reduced to (value, count) pairs by a hash aggregation, which
 also collapses a value repeated on a large share of the rows.  The pairs are
-range-partitioned by value; per-partition totals (one row per partition)
+range-partitioned by value and written with their partition's number, so
+that every later step sees the same ranges; per-partition totals (one row per partition)
 give each partition's starting rank, and a running count inside each
 partition finds the first value whose rank reaches p * n.  No task or the
 driver ever holds more than one partition's share of distinct values.
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import checkpoint_root
+
 
 def exact_quantiles(df: DataFrame, column: str, probabilities: dict[str, float],
                     partitions: int | None = None) -> DataFrame:
@@ -32,6 +35,8 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: dict[str, float],
         .repartitionByRange(partitions, "v")
         .withColumn("pid", F.spark_partition_id())
     )
+    checkpoint_root(spark)
+    counts = counts.checkpoint()
     within = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range partition: its count and the count of all earlier partitions.

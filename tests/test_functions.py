@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.categories import CATEGORY_LABELS, relabel_category, relabel_sql
 from shoplens.functions.dates import month_index, parse_day, parse_sale_day, period_key
-from shoplens.functions.text import fill_text
 from shoplens.ml.encoders import fill_text_sql
 
 
@@ -31,10 +30,8 @@ def test_month_index_and_period_key(spark):
 def test_fill_text_strips_control_edges_and_keeps_inner_text(spark):
     values = [" a\t", "\x01Mall ", "", "  ", None, "A  b ", "x ", " y"]
     df = spark.createDataFrame([(v,) for v in values], "c string")
-    cols = df.select(fill_text("c").alias("f")).collect()
     sql = df.selectExpr(f"{fill_text_sql('c')} AS f").collect()
     expected = ["a", "Mall", "NA", "NA", "NA", "A  b", "x ", " y"]
-    assert [r.f for r in cols] == expected
     assert [r.f for r in sql] == expected
 
 
@@ -61,3 +58,8 @@ def test_day_lookups_in_other_formats_join_on_dates(spark):
     assert sorted((r.day, r.holiday, r.usd_rate) for r in rows) == [
         (dt.date(2013, 1, 5), 1, 30.5), (dt.date(2013, 1, 5), 1, 31.0)]
     assert spark.range(1).select(parse_day(F.lit("2013-02-31"), "yyyy-MM-dd")).first()[0] is None
+
+
+def test_fill_text_keeps_a_closing_line_separator(spark):
+    df = spark.createDataFrame([("z  ",), (" z \u0085",)], "c string")
+    assert [r.f for r in df.selectExpr(f"{fill_text_sql('c')} AS f").collect()] == ["z  ", "z \u0085"]

@@ -1,3 +1,5 @@
+import re
+
 from shoplens.operators.joins import BroadcastLimit, fits_broadcast, fits_broadcast_all, lookup_join
 
 
@@ -35,3 +37,11 @@ def test_size_checks_are_bounded(spark):
     assert not fits_broadcast(df, BroadcastLimit(max_rows=999))
     assert not fits_broadcast(df, BroadcastLimit(max_rows=10_000, max_bytes=100))
     assert fits_broadcast_all([df, spark.range(5)], BroadcastLimit(max_rows=10)) == [False, True]
+
+
+def test_large_lookups_read_the_sales_lines_once(spark, small):
+    from shoplens.operators.enrich import rich_sales
+    from shoplens.sources.tables import Tables
+
+    plan = rich_sales(Tables(spark, small), limit=BroadcastLimit(max_rows=0))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[date#\d+,date_block_num#", plan)) == 1

@@ -3,6 +3,7 @@ import random
 
 import pytest
 from oracle import assert_same_rows, duck_rows
+from pyspark.sql import functions as F
 
 from shoplens.operators.quantiles import exact_quantiles
 from shoplens.plans import reports
@@ -80,3 +81,14 @@ def test_summary_of_a_column_without_values_is_all_null(spark):
         rows = {r.summary: r for r in reports.summarize(df, ["a", "b"], exact=exact).collect()}
         assert all(rows[s].a is None for s in reports.SUMMARY_ORDER)
         assert rows["count"].b == 2.0 and rows["50%"].b == 1.0
+
+
+def test_exact_quantiles_do_not_depend_on_exchange_reuse(spark):
+    df = spark.range(300_000).select((F.pmod(F.col("id") * 7919, F.lit(300_000)) / 4).alias("x"))
+    probs = {"a": 0.25, "b": 0.5, "c": 0.75}
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = exact_quantiles(df, "x", probs).first().asDict()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got == {"a": 74_999 / 4, "b": 149_999 / 4, "c": 224_999 / 4}
