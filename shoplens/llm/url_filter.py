@@ -76,7 +76,7 @@ def fit_models(labelled: DataFrame) -> DataFrame:
     even = F.array_repeat(F.lit(1.0 / len(ALPHABET)), len(ALPHABET))
     levels, below = [], None
     for order in range(ORDER + 1):
-        context = F.substring("context", ORDER - order + 1, order) if order else F.lit("")
+        context = F.substring("context", ORDER - order + 1, order)
         seen = (longest.groupBy(context.alias("context"), "next").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
                 .groupBy("context").agg(
                     F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"),
@@ -88,8 +88,7 @@ def fit_models(labelled: DataFrame) -> DataFrame:
         else:
             shorter = below.select(F.col("context").alias("_shorter"), F.col("p_good").alias("low_good"),
                                    F.col("p_bad").alias("low_bad"))
-            seen = seen.join(F.broadcast(shorter), F.substring("context", 2, ORDER) == F.col("_shorter")
-                             if order > 1 else F.col("_shorter") == "")
+            seen = seen.join(F.broadcast(shorter), F.substring("context", 2, order - 1) == F.col("_shorter"))
 
         def smoothed(counts: str, low: str, total_of: str) -> Column:
             return F.zip_with(symbols, F.col(low), lambda c, p: (
@@ -117,7 +116,7 @@ def score_urls(urls: DataFrame, model: DataFrame) -> DataFrame:
     for order in range(ORDER, -1, -1):
         level = F.broadcast(model.filter(F.length("context") == order).select(
             F.col("context").alias(f"_context{order}"), F.col("ratio").alias(f"_ratio{order}")))
-        suffix = F.substring("context", ORDER - order + 1, order) if order else F.lit("")
+        suffix = F.substring("context", ORDER - order + 1, order)
         rows = rows.join(level, suffix == F.col(f"_context{order}"), "left")
         found.append(F.col(f"_ratio{order}"))
     place = F.array_position(F.array(*[F.lit(c) for c in ALPHABET]), F.col("next")).cast("int")
