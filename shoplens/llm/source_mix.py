@@ -115,7 +115,8 @@ def taken_pieces(rows: DataFrame, slots: DataFrame, block: int = BLOCK) -> DataF
               .withColumn("words", F.least((F.col("block") + 1) * block, end) - begin))
     drawn = slots.groupBy(F.col("source").alias("_source"), F.col("block").alias("_block")).agg(
         F.count(F.lit(1)).alias("copies"))
-    return (pieces.join(drawn, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")), "left")
+    # Spark takes the slots for few, as they come from a small table of sources, and would broadcast them.
+    return (pieces.join(drawn.hint("merge"), F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")), "left")
             .withColumn("copies", F.coalesce("copies", F.lit(0))).drop("_source", "_block"))
 
 
