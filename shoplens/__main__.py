@@ -1,10 +1,14 @@
 """Command line: run the batch jobs with paths and the task as arguments.
 
     python -m shoplens chain    --input IN --output OUT [--stages category_fix rich_sales monthly_sales]
-    python -m shoplens vectors  --monthly MONTHLY --output OUT
+    python -m shoplens csv-chain --input CSV_FOLDER --output OUT [--overwrite]
+    python -m shoplens quarantine --input IN --output OUT [--overwrite]
+    python -m shoplens vectors  --monthly MONTHLY --output OUT [--keep-unseen]
     python -m shoplens boosted  --vectors VECTORS --output OUT [--seed 42]
     python -m shoplens linear   --vectors VECTORS --output OUT [--seed 42]
     python -m shoplens select   --vectors VECTORS --model MODEL --output OUT
+    python -m shoplens encode   --monthly MONTHLY --encoder ENCODER --output OUT [--overwrite]
+    python -m shoplens score    --vectors VECTORS --model MODEL --output OUT [--kind linear] [--overwrite]
 
 ``--master`` sets the Spark master (default: the one spark-submit provides).
 """
@@ -16,9 +20,10 @@ import json
 
 from shoplens.ml import models as M
 from shoplens.ml.vectors import slot_names
-from shoplens.plans.features import run_feature_vectors
-from shoplens.plans.jobs import CHAIN_STAGES, run_chain
-from shoplens.plans.models import coefficient_rows, linear_summary, run_selected_features
+from shoplens.plans.audits import run_quarantine
+from shoplens.plans.features import encode_rows, run_feature_vectors
+from shoplens.plans.jobs import CHAIN_STAGES, run_chain, run_csv_chain
+from shoplens.plans.models import coefficient_rows, linear_summary, run_selected_features, score_rows
 from shoplens.session import build_session
 from shoplens.sources.sinks import write_table
 
@@ -34,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     vec = sub.add_parser("vectors", help="fit and save the encoders, write feature vectors")
     vec.add_argument("--monthly", required=True)
     vec.add_argument("--output", required=True)
+    vec.add_argument("--keep-unseen", action="store_true", help="give category values not seen here a slot of their own")
     for name in ("boosted", "linear"):
         p = sub.add_parser(name, help=f"train and save the {name} model, write holdout results")
         p.add_argument("--vectors", required=True)
@@ -43,14 +49,36 @@ def main(argv: list[str] | None = None) -> None:
     sel.add_argument("--vectors", required=True)
     sel.add_argument("--model", required=True)
     sel.add_argument("--output", required=True)
+    for name, inputs, text in (
+            ("csv-chain", ["--input"], "the same tables from and to comma-separated text"),
+            ("quarantine", ["--input"], "set faulty sales lines aside and enrich the others"),
+            ("encode", ["--monthly", "--encoder"], "vectors of new monthly rows by saved encoders"),
+            ("score", ["--vectors", "--model"], "predictions by a saved model")):
+        p = sub.add_parser(name, help=text)
+        for option in [*inputs, "--output"]:
+            p.add_argument(option, required=True)
+        p.add_argument("--overwrite", dest="mode", action="store_const", const="overwrite", default="errorifexists")
+        if name == "score":
+            p.add_argument("--kind", choices=("boosted", "linear"), default="boosted")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
     if args.task == "chain":
         result = run_chain(spark, args.input, args.output, tuple(args.stages))
     elif args.task == "vectors":
-        _, path = run_feature_vectors(spark, spark.read.parquet(args.monthly), args.output)
+        unseen = "keep" if args.keep_unseen else "error"
+        _, path = run_feature_vectors(spark, spark.read.parquet(args.monthly), args.output, unseen)
         result = {"vectors": path}
+    elif args.task == "csv-chain":
+        result = run_csv_chain(spark, args.input, args.output, args.mode)
+    elif args.task == "quarantine":
+        result = run_quarantine(spark, args.input, f"{args.output}/quarantine", f"{args.output}/rich", args.mode)
+    elif args.task == "encode":
+        encode_rows(spark, spark.read.parquet(args.monthly), args.encoder, args.output, args.mode)
+        result = {"vectors": args.output}
+    elif args.task == "score":
+        score_rows(spark, spark.read.parquet(args.vectors), args.model, args.output, args.kind, args.mode)
+        result = {"predictions": args.output}
     elif args.task in ("boosted", "linear"):
         vectors = spark.read.parquet(args.vectors)
         train, holdout = M.split(vectors, args.seed)

@@ -88,17 +88,18 @@ def indexer_stage(categories=CATEGORY_INPUTS, handle_invalid: str = "error") ->
 
 
 def category_stages(categories=CATEGORY_INPUTS, handle_invalid: str = "error",
-                    one_hot=None) -> list:
+                    one_hot=None, indexer=None) -> list:
     """Index categories, then one-hot encode dropping the last value.
 
     ``one_hot`` lists the columns that get slots (default: all).  A column
     with a single value owns no slot, and one-hot encoding rejects it, so
-    callers leave such columns out (see :func:`multi_valued`).
+    callers leave such columns out (see :func:`feature_pipeline_for`).
     ``handle_invalid="keep"`` gives unseen values their own extra index
-    instead of failing, which adds one slot per column.
+    instead of failing, which adds one slot per column.  ``indexer`` is an
+    indexer fitted before, used instead of fitting one.
     """
     one_hot = list(categories) if one_hot is None else [c for c in categories if c in one_hot]
-    stages = [indexer_stage(categories, handle_invalid)]
+    stages = [indexer or indexer_stage(categories, handle_invalid)]
     if one_hot:
         stages += [
             OneHotEncoder(inputCols=[f"{c}_index" for c in one_hot],
@@ -109,14 +110,6 @@ def category_stages(categories=CATEGORY_INPUTS, handle_invalid: str = "error",
     return stages
 
 
-def multi_valued(monthly, categories=CATEGORY_INPUTS) -> list[str]:
-    """Category columns holding at least two different filled values (one aggregation pass)."""
-    cols = fill_stage(numeric=[], categories=categories, names=[]).transform(monthly)
-    row = cols.agg(*[F.min(filled(c)).alias(f"lo_{c}") for c in categories],
-                   *[F.max(filled(c)).alias(f"hi_{c}") for c in categories]).first()
-    return [c for c in categories if row[f"lo_{c}"] is not None and row[f"lo_{c}"] != row[f"hi_{c}"]]
-
-
 def tokenize_stages(names=NAME_INPUTS) -> list:
     return [Tokenizer(inputCol=filled(c), outputCol=f"{c}_tokens") for c in names]
 
@@ -188,11 +181,12 @@ def output_stage() -> SQLTransformer:
 
 
 def feature_pipeline(handle_invalid: str = "error", legacy_hashing: bool = False,
-                     one_hot=None) -> Pipeline:
+                     one_hot=None, indexer=None) -> Pipeline:
     """The full encoder: fills, the three blocks, one assembled vector, and the output columns.
 
     ``one_hot`` lists the category columns that get one-hot slots (default:
-    all; see :func:`feature_pipeline_for`).  ``legacy_hashing`` counts name
+    all), and ``indexer`` is an already fitted category indexer (see
+    :func:`feature_pipeline_for`).  ``legacy_hashing`` counts name
     tokens with the older hash variant, to reproduce vectors made with older
     Spark versions.
     """
@@ -201,7 +195,7 @@ def feature_pipeline(handle_invalid: str = "error", legacy_hashing: bool = False
     return Pipeline(stages=[
         fill_stage(),
         *numeric_stages(),
-        *category_stages(handle_invalid=handle_invalid, one_hot=one_hot),
+        *category_stages(handle_invalid=handle_invalid, one_hot=one_hot, indexer=indexer),
         *text_stages(legacy=legacy_hashing),
         VectorAssembler(inputCols=blocks, outputCol="features"),
         output_stage(),
@@ -210,8 +204,14 @@ def feature_pipeline(handle_invalid: str = "error", legacy_hashing: bool = False
 
 def feature_pipeline_for(monthly, handle_invalid: str = "error",
                          legacy_hashing: bool = False) -> Pipeline:
-    """:func:`feature_pipeline` with one-hot slots for the multi-valued category columns only."""
-    return feature_pipeline(handle_invalid, legacy_hashing, multi_valued(monthly))
+    """:func:`feature_pipeline` with one-hot slots for the multi-valued category columns only.
+
+    The indexer is fitted here, since its vocabularies tell which columns have several
+    values; the pipeline then uses it as it is.
+    """
+    indexer = indexer_stage(handle_invalid=handle_invalid).fit(fill_stage(numeric=[], names=[]).transform(monthly))
+    one_hot = [c for c, values in zip(CATEGORY_INPUTS, indexer.labelsArray) if len(values) > 1]
+    return feature_pipeline(handle_invalid, legacy_hashing, one_hot, indexer)
 
 
 def fit_features(monthly, handle_invalid: str = "error", legacy_hashing: bool = False) -> PipelineModel:

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_index, parse_sale_day
-from shoplens.operators.enrich import positive_sales
+from shoplens.operators.enrich import positive_sales, rich_sales
 from shoplens.operators.joins import fits_broadcast_all, lookup_join
 from shoplens.session import run_folder
 from shoplens.sources.schemas import DAILY_SALES
-from shoplens.sources.sinks import write_table
+from shoplens.sources.sinks import counted, observed_rows, write_table
 from shoplens.sources.tables import Tables
 
 SALES_COLUMNS = [f.name for f in DAILY_SALES.fields]
@@ -116,18 +116,28 @@ def split_quarantine(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, held
 
 
-def run_quarantine(spark: SparkSession, folder: str, quarantine_path: str,
-                   mode: str = "errorifexists") -> tuple[DataFrame, int]:
-    """Write quarantined lines to ``quarantine_path``; return the clean lines and the count held."""
-    clean, held = split_quarantine(Tables(spark, folder).daily_sales)
-    return clean, write_table(held, quarantine_path, mode)
+def run_quarantine(spark: SparkSession, folder: str, quarantine_path: str, rich_path: str,
+                   mode: str = "errorifexists") -> dict[str, int]:
+    """Write quarantined lines to ``quarantine_path`` and the rich table of all other positive lines to ``rich_path``.
+
+    Returns the lines ``held`` and ``passed_on``, which together are all positive lines, and the ``rich_rows``.
+    """
+    tables = Tables(spark, folder)
+    clean, held = split_quarantine(tables.daily_sales)
+    clean, passed_on = counted(clean, "lines passed on")
+    kept = write_table(held, quarantine_path, mode)
+    rich = write_table(rich_sales(tables, sales=clean), rich_path, mode)
+    return {"held": kept, "passed_on": observed_rows(passed_on), "rich_rows": rich}
 
 
 def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Positive lines whose day does not parse or disagrees with the month index, with the reason."""
-    out = run_folder(spark, "quarantine")
-    run_quarantine(spark, folder, out)
-    return spark.read.parquet(out)
+    """Positive lines whose day does not parse or disagrees with the month index, with the reason.
+
+    The other positive lines are enriched and written beside them.
+    """
+    root = run_folder(spark, "quarantine")
+    run_quarantine(spark, folder, f"{root}/quarantine", f"{root}/rich")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 # Lookup tables and the key that enrichment joins them on.

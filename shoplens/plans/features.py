@@ -19,7 +19,7 @@ from shoplens.ml.layout import slot_layout
 from shoplens.plans.sales import monthly_table
 from shoplens.session import run_folder
 from shoplens.sources.schemas import MONTHLY_KEYS
-from shoplens.sources.sinks import materialize
+from shoplens.sources.sinks import materialize, write_table
 
 NEW_MONTH = 33
 
@@ -250,6 +250,17 @@ def run_feature_vectors(spark: SparkSession, monthly: DataFrame, out_root: str,
     return model, f"{out_root}/vectors"
 
 
+def encode_rows(spark: SparkSession, monthly: DataFrame, encoder_path: str, out_path: str,
+                mode: str = "errorifexists") -> DataFrame:
+    """Write the vectors of ``monthly`` made with the encoders saved at ``encoder_path``; nothing is fitted.
+
+    Category values that the encoders have not seen fail the run, unless they were fitted
+    with ``handle_invalid="keep"``.
+    """
+    write_table(PipelineModel.load(encoder_path).transform(monthly), out_path, mode)
+    return spark.read.parquet(out_path)
+
+
 def as_arrays(vectors: DataFrame) -> DataFrame:
     return vectors.select(*MONTHLY_KEYS, "date", vector_to_array("features").alias("features"),
                           enc.LABEL)
@@ -273,5 +284,5 @@ def encode_with_saved_state(spark: SparkSession, folder: str, new_month: int = N
     monthly = stored_monthly(spark, folder, root)
     earlier = monthly.where(F.col("date_block_num") < new_month)
     _fit_save(enc.feature_pipeline_for(earlier, "keep"), earlier, f"{root}/feature_encoder")
-    saved = PipelineModel.load(f"{root}/feature_encoder")
-    return as_arrays(saved.transform(monthly.where(F.col("date_block_num") == new_month)))
+    arrived = monthly.where(F.col("date_block_num") == new_month)
+    return as_arrays(encode_rows(spark, arrived, f"{root}/feature_encoder", f"{root}/new_vectors"))

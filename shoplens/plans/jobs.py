@@ -20,6 +20,7 @@ from shoplens.operators.enrich import fix_categories, rich_sales
 from shoplens.operators.joins import DEFAULT_LIMIT, BroadcastLimit
 from shoplens.operators.rollup import monthly_rollup
 from shoplens.session import run_folder
+from shoplens.sources.csv_ingest import ingest_tables, write_csv
 from shoplens.sources.schemas import INPUT_SCHEMAS, MONTHLY_KEYS, RICH
 from shoplens.sources.sinks import (
     counted, is_complete, observed_rows, read_text_file, write_table, write_text_file,
@@ -128,6 +129,22 @@ def run_chain(spark: SparkSession, input_folder: str, out_root: str,
     return outputs
 
 
+def run_csv_chain(spark: SparkSession, csv_folder: str, out_root: str,
+                  mode: str = "errorifexists") -> dict[str, dict[str, int]]:
+    """Build the rich and monthly tables from ``<name>.csv`` files and deliver both as CSV.
+
+    They are written to ``rich_csv`` and ``monthly_csv`` under ``out_root``, beside the Parquet
+    tables they come from.  Returns each input file's counts of lines and malformed lines.
+    """
+    counts = ingest_tables(spark, csv_folder, f"{out_root}/tables", write_mode=mode)
+    run_category_fix(spark, f"{out_root}/tables", f"{out_root}/categories", mode)
+    run_rich_sales(spark, f"{out_root}/tables", f"{out_root}/rich", f"{out_root}/categories", mode)
+    run_monthly_sales(spark, f"{out_root}/rich", f"{out_root}/monthly", mode)
+    for name in ("rich", "monthly"):
+        write_csv(spark.read.parquet(f"{out_root}/{name}"), f"{out_root}/{name}_csv", mode)
+    return counts
+
+
 # Queries of (spark, folder) that run a job into a fresh folder of this run and
 # return the table it wrote.
 

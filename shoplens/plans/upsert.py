@@ -5,15 +5,17 @@ day) per month, shop and item, so a batch of lines, late ones for past
 months included, is folded in without rereading old lines.  The state is
 split into parts by month and by a hash bucket of (shop, item); a merge
 rewrites only the parts its lines fall into, so a few late lines for an old
-month rewrite a few buckets of that month, not the month.  Shop and item
-attributes attach when the table is read, as in the batch monthly table.
-
-Commits are atomic through numbered manifests: a merge writes the new month
-files to fresh folders and then publishes a new manifest naming every
-month's current folder and every batch applied so far.  If a merge stops
-midway, the previous manifest still describes a whole table; a batch whose
-id the manifest lists is skipped, so applying it again after a restart
-changes nothing.
+month rewrite a few buckets of that month, not the month.  A month that has
+outgrown its buckets twofold gets more of them in the merge that finds it so.
+Shop and item attributes attach when the table is read, as in the batch
+monthly table.
+
+Commits are atomic through numbered manifests: a merge writes the new parts
+to a fresh folder and then publishes a new manifest naming every part's
+current folder and every batch applied so far.  If a merge stops midway, the
+previous manifest still describes a whole table; a batch whose id the
+manifest lists is skipped, so applying it again after a restart changes
+nothing.
 """
 
 from __future__ import annotations
@@ -30,21 +32,18 @@ from shoplens.sources.sinks import list_children, read_text_file, rename_path, w
 from shoplens.sources.tables import Tables
 
 _NULL_MONTH = "null"
-# Groups per part the store aims for when it sizes its buckets from the
-# initial load; the bucket count is then fixed and kept in the manifests.
+# Groups that a part should hold; each part is one file.
 TARGET_PART_ROWS = 2_000_000
 
 
 class MonthlyStore:
     """The monthly table under ``root``, fed by batches of sales lines enriched with ``lookups``."""
 
-    def __init__(self, spark: SparkSession, root: str, lookups: Tables, buckets: int | None = None):
-        """``buckets`` fixes the hash buckets per month; by default the first merge sizes
-        them so a (month, bucket) part holds about ``TARGET_PART_ROWS`` groups."""
+    def __init__(self, spark: SparkSession, root: str, lookups: Tables, part_rows: int = TARGET_PART_ROWS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.lookups = lookups
-        self.buckets = buckets
+        self.part_rows = part_rows
 
     # Manifests -------------------------------------------------------------
 
@@ -52,10 +51,14 @@ class MonthlyStore:
         return f"{self.root}/_manifests"
 
     def manifest(self) -> dict:
-        """The latest committed manifest: part folders and applied batch ids."""
+        """The latest committed manifest.
+
+        ``parts`` maps ``month-bucket`` to a folder and its number of groups, ``buckets`` each month
+        to its number of buckets, and ``batches`` lists the ids of applied batches.
+        """
         names = [n for n in list_children(self.spark, self._manifest_dir()) if n.endswith(".json")]
         if not names:
-            return {"version": 0, "buckets": self.buckets, "parts": {}, "batches": []}
+            return {"version": 0, "buckets": {}, "parts": {}, "batches": []}
         text = read_text_file(self.spark, f"{self._manifest_dir()}/{max(names)}")
         return json.loads(text)
 
@@ -68,10 +71,8 @@ class MonthlyStore:
 
     # Reading ---------------------------------------------------------------
 
-    def _read(self, folders: list[str]) -> DataFrame | None:
-        if not folders:
-            return None
-        return self.spark.read.parquet(*folders)
+    def _read(self, parts: list) -> DataFrame | None:
+        return self.spark.read.parquet(*[folder for folder, _ in parts]) if parts else None
 
     def partials(self) -> DataFrame | None:
         """All stored partial measures, or None while the store is empty."""
@@ -86,12 +87,6 @@ class MonthlyStore:
 
     # Merging ---------------------------------------------------------------
 
-    def _size_buckets(self, partials: DataFrame) -> int:
-        """Buckets per month so the largest month's parts hold about TARGET_PART_ROWS groups."""
-        row = partials.groupBy("date_block_num").count().agg(F.max("count")).first()
-        largest = row[0] or 0
-        return max(1, -(-largest // TARGET_PART_ROWS))
-
     def applied(self, batch_id: str) -> bool:
         return batch_id in self.manifest()["batches"]
 
@@ -104,25 +99,34 @@ class MonthlyStore:
         # partials, so they are kept for the length of the merge.
         new = line_partials(dated_lines(self.lookups, lines)).persist()
         try:
-            self._merge(manifest, batch_id, new)
+            parts, buckets = self._merged_parts(manifest, new)
         finally:
             new.unpersist()
+        self._commit({"version": manifest["version"] + 1, "buckets": buckets, "parts": parts,
+                      "batches": [*manifest["batches"], batch_id]})
         return True
 
-    def _merge(self, manifest: dict, batch_id: str, new: DataFrame) -> None:
-        buckets = manifest.get("buckets") or self.buckets or self._size_buckets(new)
-        part = F.concat_ws(
-            "-", F.coalesce(F.col("date_block_num").cast("string"), F.lit(_NULL_MONTH)),
-            F.pmod(F.xxhash64("shop_id", "item_id"), F.lit(buckets)).cast("string"))
-        # At most months x buckets parts exist, so the touched ones are listed on the driver.
-        touched = [r[0] for r in new.select(part.alias("p")).distinct().collect()]
-        old_folders = [manifest["parts"][p] for p in touched if p in manifest["parts"]]
-        old = self._read(old_folders)
-        merged = combine_key_partials(new if old is None else old.unionByName(new))
+    def _merged_parts(self, manifest: dict, new: DataFrame) -> tuple[dict, dict]:
+        """Write the parts that ``new`` changes; returns all parts and bucket counts after it."""
+        parts, buckets = manifest["parts"], dict(manifest["buckets"])
+        month = F.coalesce(F.col("date_block_num").cast("string"), F.lit(_NULL_MONTH))
+        touched, sizes = set(), []
+        for name, arriving in new.groupBy(month).count().collect():  # one row for each month
+            own = [p for p in parts if p.rpartition("-")[0] == name]
+            needed = -(-(arriving + sum(parts[p][1] for p in own)) // self.part_rows)
+            if name not in buckets or needed >= 2 * buckets[name]:
+                buckets[name] = needed
+                touched.update(own)  # rows change their bucket, so all of the month is written anew
+            sizes += [F.lit(name), F.lit(buckets[name])]
+        if not sizes:
+            return parts, buckets
+        bucket = F.pmod(F.xxhash64("shop_id", "item_id"), F.create_map(*sizes)[month])
+        part = F.concat_ws("-", month, bucket.cast("string"))
+        touched.update(r[0] for r in new.select(part).distinct().collect())
+        old = self._read([parts[p] for p in touched if p in parts])
+        merged = combine_key_partials(new if old is None else old.unionByName(new)).withColumn("part", part)
         out = f"{self.root}/data/{uuid.uuid4().hex}"
-        merged.withColumn("part", part).write.partitionBy("part").parquet(out)
-        parts = dict(manifest["parts"])
-        for p in touched:
-            parts[p] = f"{out}/part={p}"
-        self._commit({"version": manifest["version"] + 1, "buckets": buckets, "parts": parts,
-                      "batches": [*manifest["batches"], batch_id]})
+        merged.repartition("part").write.partitionBy("part").parquet(out)
+        written = self.spark.read.schema(merged.schema).parquet(out).groupBy("part").count().collect()
+        kept = {p: v for p, v in parts.items() if p not in touched}
+        return kept | {p: [f"{out}/part={p}", rows] for p, rows in written}, buckets

@@ -7,9 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.plans import jobs
+from shoplens.plans.audits import run_quarantine
 from shoplens.plans.sales_sql import MONTHLY_SALES_SQL
 from shoplens.plans.upsert import MonthlyStore
-from shoplens.sources.csv_ingest import ingest_sales_csv, read_csv, read_sales_csv, write_csv
+from shoplens.sources.csv_ingest import (
+    ingest_sales_csv, read_csv, read_sales_csv, read_typed_csv, write_csv,
+)
+from shoplens.sources.schemas import INPUT_SCHEMAS, MONTHLY
 from shoplens.sources.sinks import list_children
 from shoplens.sources.tables import SchemaMismatch, Tables, conform
 
@@ -73,13 +77,18 @@ def _slices(sales, cuts):
 def test_upsert_equals_full_build_and_ignores_replays(spark, small):
     tables = Tables(spark, small)
     expected = duck_rows(small, MONTHLY_SALES_SQL)
-    for cuts, buckets in (([0.5], None), ([0.2, 0.6, 0.9], 4)):
-        store = MonthlyStore(spark, fresh_dir(), tables, buckets=buckets)
+    for cuts, part_rows in (([0.5], 2_000_000), ([0.2, 0.6, 0.9], 40)):
+        store = MonthlyStore(spark, fresh_dir(), tables, part_rows)
         parts = _slices(tables.daily_sales, cuts)
         for i, part in enumerate(parts):
             assert store.merge(f"b{i}", part)
         assert not store.merge("b1", parts[1])
         assert_same_rows(store.monthly().collect(), expected)
+        # One file for each part, however many batches came before, and more buckets for grown months.
+        parts = store.manifest()["parts"]
+        assert all(len([f for f in os.listdir(folder) if f.endswith(".parquet")]) == 1 for folder, _ in parts.values())
+        assert max(rows for _, rows in parts.values()) < 4 * part_rows
+        assert sum(rows for _, rows in parts.values()) == store.partials().count()
 
 
 def test_upsert_left_whole_when_a_merge_stops(spark, small):
@@ -152,3 +161,23 @@ def test_csv_sink_round_trip_and_inference(spark, tmp_path):
     assert sorted(map(tuple, typed.collect()), key=repr) == sorted(rows, key=repr)
     inferred = read_csv(spark, path)
     assert dict(inferred.dtypes)["shop_id"] == "int" and inferred.count() == 5
+
+
+def test_chain_from_csv_to_csv_gives_the_same_tables(spark, odd):
+    root = fresh_dir()
+    tables = Tables(spark, odd)
+    for name in INPUT_SCHEMAS:
+        write_csv(tables[name], f"{root}/in/{name}.csv")
+    counts = jobs.run_csv_chain(spark, f"{root}/in", f"{root}/out")
+    assert counts["daily_sales"] == {"lines": tables.daily_sales.count(), "malformed": 0, "written": tables.daily_sales.count()}
+    monthly, _ = read_typed_csv(spark, f"{root}/out/monthly_csv", MONTHLY, multi_line=True)
+    assert_same_rows(monthly.collect(), duck_rows(odd, MONTHLY_SALES_SQL))
+    with pytest.raises(Exception, match="already exists"):
+        jobs.run_csv_chain(spark, f"{root}/in", f"{root}/out")
+
+
+def test_quarantine_and_enrichment_share_all_positive_lines(spark, odd):
+    root = fresh_dir()
+    counts = run_quarantine(spark, odd, f"{root}/held", f"{root}/rich")
+    assert counts["held"] + counts["passed_on"] == Tables(spark, odd).daily_sales.where("item_cnt_day > 0").count()
+    assert counts["rich_rows"] == jobs.read_rich(spark, f"{root}/rich").where("date is not null").count()
