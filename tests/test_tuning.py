@@ -1,6 +1,9 @@
+import pytest
 from helpers import fresh_dir
+from pyspark.ml.functions import array_to_vector
 
 from shoplens.__main__ import main
+from shoplens.ml.models import BoostedSettings, rmse, score, train_boosted
 from shoplens.plans import tuning
 from shoplens.plans.features import stored_monthly
 
@@ -11,6 +14,15 @@ def test_best_setting_prefers_low_error_then_small_models():
     assert tuning.best_setting([(10, 3, 31, 0, None, None), (3, 5, 31, 0, None, None)]) == (3, 5)
 
 
+def test_errors_of_fewer_iterations_equal_those_of_a_smaller_model(spark):
+    rows = spark.range(300).selectExpr("id as date_block_num", "id as shop_id", "id as item_id", "pow(id % 17, 2) as item_cnt_month",
+                                       "array(double(id % 17), double(id % 5)) as x")
+    rows = rows.withColumn("features", array_to_vector("x"))
+    errors = train_boosted(rows, BoostedSettings(max_iter=6, max_depth=2)).evaluateEachIteration(rows, "squared")
+    small_model = train_boosted(rows, BoostedSettings(max_iter=3, max_depth=2))
+    assert rmse(score(small_model, rows)).first()["rmse"] == pytest.approx(errors[2] ** 0.5)
+
+
 def test_new_month_is_scored_from_saved_state_alone(spark, small):
     """Later rows never change the fitted state, and scoring reads it by path."""
     root = fresh_dir()
