@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import saved
+from shoplens.operators.joins import BroadcastLimit, lookup_join
 
 # Characters that the models tell apart: digits count as 0, all others as ~, and ^ stands before the first.
 ALPHABET = list("abcdefghijklmnopqrstuvwxyz0/._?=&#%:-~^")
-ORDER = 3
-# A context is kept while it makes up this share of all training characters, so each order has at
-# most 1 / MIN_SHARE contexts however large the corpus is, and the models can be broadcast.
-MIN_SHARE = 1e-4
+ORDER = 6
+MIN_SEEN = 2  # a context seen less often says no more than the next shorter one
+BROADCAST_ROWS = 10_000  # larger tables of contexts are joined by shuffle
+UNIT = 1e-9  # scores are added up as whole numbers of this size, so their order does not matter
 # Weight, in characters, of the next shorter context's estimate.
 PRIOR = 4.0
 HELD_OUT = 5  # one labelled URL in so many calibrates the threshold
@@ -62,16 +63,19 @@ def _characters(urls: DataFrame) -> DataFrame:
             .drop("_padded", "_at"))
 
 
+def _if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def fit_models(labelled: DataFrame) -> DataFrame:
     """Log-probability differences by context, from columns ``spelling`` and ``accepted``.
 
-    Returns ``context`` (0 to ORDER characters) and ``ratio``, an array over ALPHABET of
-    log P(next | context, accepted) - log P(next | context, rejected).  Each estimate is
-    smoothed towards that of the context without its first character.
+    Returns ``context`` (0 to ORDER characters, seen MIN_SEEN times or more) and ``ratio``, an array
+    over ALPHABET of log P(next | context, accepted) - log P(next | context, rejected).  Each estimate
+    is smoothed towards that of the context without its first character.  The table grows with the input.
     """
     longest = saved(_characters(labelled).groupBy("context", "next").agg(
         F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")), "url-characters")
-    total = longest.agg(F.sum(F.col("good") + F.col("bad"))).first()[0] or 0
     symbols = F.array(*[F.lit(c) for c in ALPHABET])
     even = F.array_repeat(F.lit(1.0 / len(ALPHABET)), len(ALPHABET))
     levels, below = [], None
@@ -82,13 +86,13 @@ def fit_models(labelled: DataFrame) -> DataFrame:
                     F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"),
                     F.map_from_entries(F.collect_list(F.struct("next", "good"))).alias("good"),
                     F.map_from_entries(F.collect_list(F.struct("next", "bad"))).alias("bad"))
-                .filter(F.col("all_good") + F.col("all_bad") >= F.lit(MIN_SHARE * total)))
+                .filter(F.col("all_good") + F.col("all_bad") >= MIN_SEEN))
         if below is None:
             seen = seen.withColumn("low_good", even).withColumn("low_bad", even)
         else:
             shorter = below.select(F.col("context").alias("_shorter"), F.col("p_good").alias("low_good"),
                                    F.col("p_bad").alias("low_bad"))
-            seen = seen.join(F.broadcast(shorter), F.substring("context", 2, order - 1) == F.col("_shorter"))
+            seen = seen.join(_if_small(shorter), F.substring("context", 2, order - 1) == F.col("_shorter"))
 
         def smoothed(counts: str, low: str, total_of: str) -> Column:
             return F.zip_with(symbols, F.col(low), lambda c, p: (
@@ -107,23 +111,23 @@ def fit_models(labelled: DataFrame) -> DataFrame:
 def score_urls(urls: DataFrame, model: DataFrame) -> DataFrame:
     """``urls`` with ``score``: the mean log-likelihood difference of the characters of ``spelling``.
 
-    Each character uses the longest context that the model kept.  Rows must be distinct;
-    a URL without characters, or without a model, scores 0.
+    Each character uses the longest context that the model kept.  It is looked up once for each
+    different run of ORDER + 1 characters.  A URL without characters, or without a model, scores 0.
     """
-    keys = urls.columns
-    rows = _characters(urls)
-    found = []
+    rows = saved(urls.withColumn("_row", F.monotonically_increasing_id()), "numbered-urls")
+    characters = _characters(rows.select("_row", "spelling")).select("_row", F.concat("context", "next").alias("run"))
+    runs, found = characters.select("run").distinct(), []
     for order in range(ORDER, -1, -1):
-        level = F.broadcast(model.filter(F.length("context") == order).select(
+        level = _if_small(model.filter(F.length("context") == order).select(
             F.col("context").alias(f"_context{order}"), F.col("ratio").alias(f"_ratio{order}")))
-        suffix = F.substring("context", ORDER - order + 1, order)
-        rows = rows.join(level, suffix == F.col(f"_context{order}"), "left")
+        runs = runs.join(level, F.substring("run", ORDER - order + 1, order) == F.col(f"_context{order}"), "left")
         found.append(F.col(f"_ratio{order}"))
-    place = F.array_position(F.array(*[F.lit(c) for c in ALPHABET]), F.col("next")).cast("int")
-    rows = rows.withColumn("_value", F.coalesce(F.get(F.coalesce(*found), place - 1), F.lit(0.0)))
-    scored = rows.groupBy(*keys).agg(F.avg("_value").alias("score"))
-    empty = urls.filter(F.length("spelling") == 0).withColumn("score", F.lit(0.0))
-    return scored.unionByName(empty)
+    place = F.array_position(F.array(*[F.lit(c) for c in ALPHABET]), F.substring("run", ORDER + 1, 1)).cast("int")
+    value = F.coalesce(F.get(F.coalesce(*found), place - 1), F.lit(0.0))
+    values = saved(runs.select("run", F.round(value / UNIT).cast("long").alias("value")), "url-runs")
+    scores = lookup_join(characters, values, "run", BroadcastLimit(max_rows=BROADCAST_ROWS)).groupBy("_row").agg(
+        (F.sum("value") * UNIT / F.count(F.lit(1))).alias("score"))
+    return rows.join(scores, "_row", "left").select(*urls.columns, F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
 def calibrated_threshold(scored: DataFrame) -> float:

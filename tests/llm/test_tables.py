@@ -102,6 +102,18 @@ def test_urls_are_judged_by_rules_then_by_spelling(spark):
     assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
 
 
+def test_rare_spellings_stay_in_the_url_model(spark, monkeypatch):
+    rows = [("http://news.org/" + "abcdefgh" * 10, True)] * 500 + [("http://shop.org/zqxwvk", False)] * 2
+    labelled = spark.createDataFrame(rows, "spelling string, accepted boolean")
+    model = url_filter.fit_models(labelled)
+    assert {"zqx", "zqxwv", "/zqxwv"} <= {r.context for r in model.collect()}
+    urls = spark.createDataFrame([(1, "http://new.org/zqxwvk"), (2, "http://new.org/abcdefgh"), (3, "")], "id int, spelling string")
+    scores = {r.id: r.score for r in url_filter.score_urls(urls, model).collect()}
+    assert scores[1] < scores[3] == 0 < scores[2]
+    monkeypatch.setattr(url_filter, "BROADCAST_ROWS", 0)
+    assert {r.id: r.score for r in url_filter.score_urls(urls, url_filter.fit_models(labelled)).collect()} == scores
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((30, 24))
