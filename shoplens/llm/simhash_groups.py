@@ -150,8 +150,10 @@ def link_fingerprints(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``row_key``, ``fingerprint`` and ``component_id``, the smallest ``doc_id`` reachable by links.
+    """``doc_id``, ``row_key``, ``fingerprint``, ``component`` and ``component_id``, the smallest ``doc_id`` reachable by links.
 
+    ``component`` is a fingerprint of the group and belongs to it alone, while groups can share a ``component_id``
+    where documents share an id or have none.
     Texts without words have fingerprint 0 and are linked like any other.  A null ``doc_id`` is never a
     component's id unless no other row is in it.
     """
@@ -161,7 +163,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, bits: int = M
     named = prints.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    names = saved(named.join(least, "component").select(F.col("fingerprint").alias("_print"), "component_id"), "component-names")
+    names = saved(named.join(least, "component").select(F.col("fingerprint").alias("_print"), "component", "component_id"), "component-names")
     return rows.join(names, F.col("fingerprint") == F.col("_print")).drop("_print")
 
 
@@ -171,7 +173,8 @@ def first_of_each_group(docs: DataFrame, shingle: int = SHINGLE, bits: int = MAX
     Rows that share that id and the text are all the same document; one of them stays.
     """
     groups = near_duplicate_groups(docs, shingle, bits)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min("row_key").alias("row_key"))
+    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component", "component_id").agg(
+        F.min("row_key").alias("row_key"))
     rows = docs.select(whole_row(docs), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
     found = rows.join(kept, F.col("id").eqNullSafe(F.col("component_id")) & (F.col("key") == F.col("row_key")), "left_semi")
     return found.dropDuplicates(["id", "key"]).select("row.*")
