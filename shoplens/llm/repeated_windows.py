@@ -3,7 +3,8 @@
 A passage is found by its windows of consecutive words.  Neighbouring windows that share a
 minimiser, the smallest hash of the short word runs in them, travel together as one packed
 string to the bucket of that minimiser.  Equal windows have equal minimisers, so each bucket
-can find its repeats by sorting, alone.
+can find its repeats by sorting, alone.  The windows of a very frequent minimiser are spread over
+all buckets by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -23,11 +24,12 @@ WINDOW = 20
 RUN = 3  # words hashed together to find the minimiser
 BATCH_WORDS = 1_000_000
 BUCKET_BYTES = 12_000_000  # of text that a bucket stands for
+HOT_WINDOWS = 100_000  # a minimiser of so many windows does not have them in one bucket
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 _PACKED = pa.schema([("bucket", pa.int64()), ("doc_ids", pa.binary()), ("row_keys", pa.binary()), ("firsts", pa.binary()),
-                     ("counts", pa.binary()), ("words", pa.binary())])
-PACKED_SCHEMA = "bucket long, doc_ids binary, row_keys binary, firsts binary, counts binary, words binary"
+                     ("counts", pa.binary()), ("words", pa.binary()), ("hashes", pa.binary())])
+PACKED_SCHEMA = "bucket long, doc_ids binary, row_keys binary, firsts binary, counts binary, words binary, hashes binary"
 SPANS_SCHEMA = "doc_id long, row_key long, spans array<struct<first: int, last: int>>"
 
 
@@ -103,18 +105,56 @@ def _spans(doc: np.ndarray, first: np.ndarray, doc_ids: np.ndarray, row_keys: np
     return pa.RecordBatch.from_arrays([pa.array(doc_ids[owner[new]]), pa.array(row_keys[owner[new]]), lists], names=["doc_id", "row_key", "spans"])
 
 
-def _pack(batches: Iterable[pa.RecordBatch], buckets: int, size: int) -> Iterator[pa.RecordBatch]:
-    """Each batch of documents finds its own repeats; the first of each window travels on, in packed strings."""
-    docs: list[tuple[int, int, list[bytes]]] = []
-    total, packer = 0, zstandard.ZstdCompressor(level=1)
+def _documents(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[tuple[int, int, list[bytes]]]]:
+    """Id, row key and words of the documents that have a window, about BATCH_WORDS words at a time."""
+    docs, total = [], 0
+    for batch in batches:
+        for key, row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            words = text.as_py().split()
+            if len(words) >= size:
+                docs.append((key, row, words))
+                total += len(words)
+                if total >= BATCH_WORDS:
+                    yield docs
+                    docs, total = [], 0
+    if docs:
+        yield docs
 
-    def rows() -> pa.RecordBatch:
+
+def _minimisers(codes: np.ndarray, size: int) -> np.ndarray:
+    return _over(_over(codes, RUN, lambda a, b: _mixed(a, b, 1)), size - RUN + 1, np.minimum)
+
+
+def _frequent(batches: Iterable[pa.RecordBatch], size: int, share: float) -> Iterator[pa.RecordBatch]:
+    """Minimisers with their number of different windows, where that is at least ``share`` of a batch's words."""
+    for docs in _documents(batches, size):
+        lengths = np.array([len(d[2]) for d in docs])
+        codes = _hashes.of([w for d in docs for w in d[2]])
+        least, limit = _minimisers(codes, size), share * len(codes)
+        whole = np.repeat(np.cumsum(lengths), lengths)[:len(least)] - np.arange(len(least)) >= size
+        values, counts = np.unique(least[whole], return_counts=True)
+        often = np.flatnonzero(whole & np.isin(least, values[counts >= limit]))
+        if len(often):
+            _, first = np.unique(window_hashes(codes, size)[0][often], return_index=True)
+            values, counts = np.unique(least[often[first]], return_counts=True)
+            kept = counts >= limit
+            yield pa.RecordBatch.from_arrays([pa.array(values[kept].view(np.int64)), pa.array(counts[kept])], names=["minimiser", "windows"])
+
+
+def _pack(batches: Iterable[pa.RecordBatch], buckets: int, size: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each batch of documents finds its own repeats; the first of each window travels on, in packed strings.
+
+    Windows whose minimiser is in ``hot`` travel as their two hashes.
+    """
+    packer = zstandard.ZstdCompressor(level=1)
+
+    def rows(docs: list[tuple[int, int, list[bytes]]]) -> pa.RecordBatch:
         ids, keys = (np.array([d[i] for d in docs], np.int64) for i in (0, 1))
         lengths = np.array([len(d[2]) for d in docs])
         words = [w for d in docs for w in d[2]]
         codes, ends = _hashes.of(words), np.cumsum(lengths)
         h1, h2 = window_hashes(codes, size)
-        least = _over(_over(codes, RUN, lambda a, b: _mixed(a, b, 1)), size - RUN + 1, np.minimum)
+        least = _minimisers(codes, size)
         owner = np.repeat(np.arange(len(docs)), lengths)[:len(h1)]
         start = np.arange(len(h1)) - (ends - lengths)[owner]
         whole = np.flatnonzero(start + size <= lengths[owner])
@@ -125,8 +165,20 @@ def _pack(batches: Iterable[pa.RecordBatch], buckets: int, size: int) -> Iterato
             spans = _spans(owner[whole[later]], start[whole[later]], ids, keys)
             with (sink := pa.BufferOutputStream()), pa.ipc.new_stream(sink, spans.schema) as writer:
                 writer.write_batch(spans)
-            out.append({"bucket": int(place[0] ^ total) % buckets, "words": sink.getvalue().to_pybytes()})
+            out.append({"bucket": int(place[0] ^ len(words)) % buckets, "words": sink.getvalue().to_pybytes()})
         first = whole[~later]
+        spread = np.isin(least[first], hot)
+        single, first = first[spread], first[~spread]
+        if len(single):
+            bucket = (h1[single] % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            single, bucket = single[order], bucket[order]
+            edges = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(bucket)]
+            for a, b in zip(edges, edges[1:]):
+                at = single[a:b]
+                out.append({"bucket": int(bucket[a]), "doc_ids": ids[owner[at]].tobytes(), "row_keys": keys[owner[at]].tobytes(),
+                            "firsts": start[at].astype(np.int32).tobytes(), "counts": np.ones(b - a, np.int32).tobytes(),
+                            "hashes": np.stack([h1[at], h2[at]]).tobytes()})
         if len(first):
             cut = np.flatnonzero((np.diff(first, prepend=-2) != 1) | (np.diff(least[first], prepend=~least[first[0]]) != 0)
                                  | (np.diff(owner[first], prepend=-1) != 0))
@@ -143,17 +195,7 @@ def _pack(batches: Iterable[pa.RecordBatch], buckets: int, size: int) -> Iterato
                             "words": packer.compress(b" ".join(strings[a:b]))})
         return pa.RecordBatch.from_pylist(out, schema=_PACKED)
 
-    for batch in batches:
-        for key, row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            words = text.as_py().split()
-            if len(words) >= size:
-                docs.append((key, row, words))
-                total += len(words)
-                if total >= BATCH_WORDS:
-                    yield rows()
-                    docs, total = [], 0
-    if docs:
-        yield rows()
+    yield from map(rows, _documents(batches, size))
 
 
 def _count(table: pa.Table, size: int) -> pa.Table:
@@ -166,13 +208,16 @@ def _count(table: pa.Table, size: int) -> pa.Table:
             packed.append(row)
     if packed:
         unpacker = zstandard.ZstdDecompressor()
-        codes = np.concatenate([_hashes.of(unpacker.decompress(r["words"]).split()) for r in packed])
+        packed.sort(key=lambda r: r["words"] is None)  # windows that came as hashes stand last
+        codes = np.concatenate([np.empty(0, np.uint64), *(_hashes.of(unpacker.decompress(r["words"]).split()) for r in packed if r["words"])])
+        known = np.concatenate([np.empty((2, 0), np.uint64), *(np.frombuffer(r["hashes"], np.uint64).reshape(2, -1) for r in packed if r["hashes"])], 1)
         ids, keys = (np.concatenate([np.frombuffer(r[c], np.int64) for r in packed]) for c in ("doc_ids", "row_keys"))
         firsts, counts = (np.concatenate([np.frombuffer(r[c], np.int32) for r in packed]).astype(np.int64) for c in ("firsts", "counts"))
         begin = np.cumsum(counts + size - 1) - (counts + size - 1)  # first word of each string
         string = np.repeat(np.arange(len(counts)), counts)
         inside = np.arange(len(string)) - np.repeat(np.cumsum(counts) - counts, counts)
-        h1, h2 = (h[begin[string] + inside] for h in window_hashes(codes, size))
+        at = (begin[string] + inside)[:len(string) - known.shape[1]]
+        h1, h2 = (np.concatenate([h[at], k]) for h, k in zip(window_hashes(codes, size), known))
         start = firsts[string] + inside
         place = (np.unique(ids, return_inverse=True)[1].astype(np.int64)[string] << 32) | start
         later = have_earlier(h1, h2, place)
@@ -186,16 +231,30 @@ _SPANS = pa.schema([("doc_id", pa.int64()), ("row_key", pa.int64()),
                     ("spans", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))])
 
 
+def packed_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The windows of all documents, packed by ``bucket``; equal ones are in the same bucket.
+
+    Frequent minimisers are counted first.  A batch leaves out those below a share of its words that
+    adds up to half of HOT_WINDOWS at most over the corpus, so none with HOT_WINDOWS is missed.
+    """
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), F.xxhash64("text"), F.col("text").cast("binary").alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets, share, hot = size // BUCKET_BYTES + 1, HOT_WINDOWS / max(size, 1), []
+    rows = rows.filter("text is not null")
+    if buckets > 1:
+        frequent = rows.mapInArrow(lambda batches: _frequent(batches, window, share), "minimiser long, windows long")
+        hot = [r.minimiser for r in frequent.groupBy("minimiser").agg(F.sum("windows").alias("windows"))
+               .filter(F.col("windows") >= HOT_WINDOWS / 2).collect()]
+    spread = np.array(hot, np.int64).view(np.uint64)
+    return rows.mapInArrow(lambda batches: _pack(batches, buckets, window, spread), PACKED_SCHEMA)
+
+
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id``, ``row_key`` and ``spans``: runs of places where a window starts that also starts earlier.
 
     Earlier is a smaller ``doc_id``, or a smaller place under the same one.
     """
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), F.xxhash64("text"), F.col("text").cast("binary").alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // BUCKET_BYTES + 1
-    packed = rows.filter("text is not null").mapInArrow(lambda batches: _pack(batches, buckets, window), PACKED_SCHEMA)
-    return packed.groupBy("bucket").applyInArrow(lambda table: _count(table, window), SPANS_SCHEMA)
+    return packed_windows(docs, window).groupBy("bucket").applyInArrow(lambda table: _count(table, window), SPANS_SCHEMA)
 
 
 def _kept(batches: Iterable[pa.RecordBatch], size: int, with_text: bool) -> Iterator[pa.RecordBatch]:
