@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    grammar_tokens, hash_tree, positional_index, pseudonyms, repeated_windows, simhash_groups, source_mix, toxicity,
-    url_filter, vector_groups,
+    grammar_tokens, hash_tree, license_scan, positional_index, pseudonyms, repeated_windows, resampling, simhash_groups,
+    source_audit, source_mix, toxicity, url_filter, vector_groups,
 )
 from shoplens.session import run_folder
 
@@ -103,3 +103,27 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("key").alias("law"), shard.alias("shard"), grown.alias("grown_shard"))
     return hash_tree.number_slots(rows, "shard", ["doc_id", "text_crc32"]).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank among those drawn for being like it."""
+    docs, target = (_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return resampling.importance_ranks(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names by a phrase, and all that it names or quotes."""
+    named = F.filter("licenses", lambda x: x.phrase)
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda x: x.label))), ",")
+
+    starts = F.transform(named, lambda x: x["first"])
+    return license_scan.scan_licenses(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(named).alias("base_labels"), labels(F.col("licenses")).alias("labels"), "score")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and each source's most typical terms."""
+    return source_audit.source_divergence(_table(spark, folder, "documents"))
