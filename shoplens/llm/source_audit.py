@@ -9,7 +9,7 @@ billionths, so that the same corpus gives the same figures whatever the order of
 from __future__ import annotations
 
 import pickle
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from zlib import crc32
 
@@ -24,14 +24,14 @@ from shoplens.operators.joins import lookup_join
 
 MIN_DOCS = 10  # of a language, for a term to be kept
 TOP_TERMS = 10
+TERMS_HELD = 1_000_000
 SHARD_TERMS = 500_000
 SHARDS_AT_ONCE = 8  # held by every task in a pass over the texts, about 60 MB of hashes and terms
 CHUNK_WORDS = 1_000_000  # looked up together
 PENDING_WORDS = 16_000_000  # numbers kept before they are counted
 UNIT = 1_000_000_000
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Terms are runs of letters and of characters outside ASCII, with A-Z lower-cased; all others become blanks.
 _TO_TERMS = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
 
 _COUNTS = pa.schema([("source", pa.string()), ("slot", pa.int64()), ("n", pa.int64())])
@@ -39,11 +39,29 @@ _HASHES = pa.schema([("shard", pa.int64()), ("hash", pa.binary())])
 _VALUES = pa.schema([("part", pa.string()), ("lang", pa.string()), ("source", pa.string()), ("item", pa.string()), ("value", pa.int64())])
 
 
+def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents of each language a term occurs, added up for about TERMS_HELD terms at a time."""
+    seen: defaultdict[str, Counter] = defaultdict(Counter)
+
+    def counts() -> Iterator[pa.RecordBatch]:
+        for lang, terms in seen.items():
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(terms), pa.string()), pa.array(terms, pa.binary()).cast(pa.string()),
+                                              pa.array(terms.values(), pa.int64())], names=["lang", "term", "docs"])
+        seen.clear()
+
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if (text := text.as_py()) is not None:
+                seen[lang].update(set(text.translate(_TO_TERMS).split()))
+        if sum(map(len, seen.values())) >= TERMS_HELD:
+            yield from counts()
+    yield from counts()
+
+
 def frequent_terms(rows: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """``lang`` and ``term`` of the terms that occur in at least ``min_docs`` documents of the language."""
-    terms = F.array_distinct(F.regexp_extract_all(F.translate("text", _UPPER, _LOWER), F.lit(TERM), F.lit(0)))
-    each = rows.select("lang", terms.alias("terms")).select("lang", F.explode("terms").alias("term"))
-    return each.groupBy("lang", "term").agg(F.count(F.lit(1)).alias("docs")).filter(F.col("docs") >= min_docs).select("lang", "term")
+    each = rows.select("lang", F.col("text").cast("binary")).mapInArrow(_occurrences, "lang string, term string, docs long")
+    return each.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= min_docs).select("lang", "term")
 
 
 def _hash_of_shard(table: pa.Table) -> pa.Table:

@@ -151,7 +151,7 @@ def test_source_audit_matches_brute_force(docs, nothing, monkeypatch):
     assert {r[2] for r in want} == {"pair", "term"}
     assert sorted(map(tuple, source_audit.source_divergence(docs).collect())) == want
     # Many shards, a pass for each, and counters emptied often.
-    for name, value in {"SHARD_TERMS": 4, "SHARDS_AT_ONCE": 1, "CHUNK_WORDS": 100, "PENDING_WORDS": 150}.items():
+    for name, value in {"TERMS_HELD": 5, "SHARD_TERMS": 4, "SHARDS_AT_ONCE": 1, "CHUNK_WORDS": 100, "PENDING_WORDS": 150}.items():
         monkeypatch.setattr(source_audit, name, value)
     assert sorted(map(tuple, source_audit.source_divergence(docs).collect())) == want
     assert source_audit.source_divergence(nothing).count() == 0
