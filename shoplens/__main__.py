@@ -21,6 +21,7 @@ import json
 from shoplens.ml import models as M
 from shoplens.ml.vectors import slot_names
 from shoplens.plans.audits import run_quarantine
+from shoplens.plans.exports import export_flat_features, fit_flat_pipeline
 from shoplens.plans.features import encode_rows, run_feature_vectors
 from shoplens.plans.jobs import CHAIN_STAGES, run_chain, run_csv_chain
 from shoplens.plans.models import coefficient_rows, linear_summary, run_selected_features, score_rows
@@ -49,6 +50,14 @@ def main(argv: list[str] | None = None) -> None:
     sel.add_argument("--vectors", required=True)
     sel.add_argument("--model", required=True)
     sel.add_argument("--output", required=True)
+    sel.add_argument("--csv", action="store_true", help="also write the flat table as comma-separated text")
+    sel.add_argument("--overwrite", dest="mode", action="store_const", const="overwrite", default="errorifexists")
+    flat = sub.add_parser("export", help="all monthly features as comma-separated text, by a saved pipeline")
+    flat.add_argument("--monthly", required=True)
+    flat.add_argument("--pipeline", required=True, help="where the pipeline is saved")
+    flat.add_argument("--fit", action="store_true", help="fit the pipeline on these rows and save it first")
+    flat.add_argument("--output", required=True)
+    flat.add_argument("--overwrite", dest="mode", action="store_const", const="overwrite", default="errorifexists")
     for name, inputs, text in (
             ("csv-chain", ["--input"], "the same tables from and to comma-separated text"),
             ("quarantine", ["--input"], "set faulty sales lines aside and enrich the others"),
@@ -73,6 +82,11 @@ def main(argv: list[str] | None = None) -> None:
         result = run_csv_chain(spark, args.input, args.output, args.mode)
     elif args.task == "quarantine":
         result = run_quarantine(spark, args.input, f"{args.output}/quarantine", f"{args.output}/rich", args.mode)
+    elif args.task == "export":
+        monthly = spark.read.parquet(args.monthly)
+        if args.fit:
+            fit_flat_pipeline(monthly, args.pipeline)
+        result = {"rows": export_flat_features(spark, monthly, args.pipeline, args.output, args.mode)}
     elif args.task == "encode":
         encode_rows(spark, spark.read.parquet(args.monthly), args.encoder, args.output, args.mode)
         result = {"vectors": args.output}
@@ -100,7 +114,7 @@ def main(argv: list[str] | None = None) -> None:
         vectors = spark.read.parquet(args.vectors)
         model = M.load_boosted(args.model)
         flat, vec = run_selected_features(spark, vectors, model, args.output,
-                                          slot_names(vectors, "features"))
+                                          slot_names(vectors, "features"), args.csv, args.mode)
         result = {"flat": flat, "vectors": vec}
     print(json.dumps(result))
 

@@ -72,3 +72,57 @@ def price_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
     priced = Tables(spark, folder).daily_sales.where("item_price > 0")
     price, usual = F.col("item_price"), F.col("usual_price")
     return lookup_join(priced, usual_prices(priced), "item_id").where((price > FAR * usual) | (price * FAR < usual))
+
+
+PAIR = ["shop_id", "item_id"]
+
+
+def price_history(sales: DataFrame) -> DataFrame:
+    """The dated price list of each shop and item: one row for each run of sale days with the same price.
+
+    A day's price is the lowest of its lines.  ``valid_to`` is the day before the next period, null for the
+    last one.  A window holds the sale days of one shop and item, at most one row a day.
+    """
+    lines = sales.where("item_cnt_day > 0 and item_price > 0").select(*PAIR, parse_sale_day("date").alias("day"), "item_price")
+    days = lines.where("day is not null").groupBy(*PAIR, "day").agg(F.min("item_price").alias("price"))
+    pair = Window.partitionBy(*PAIR)
+    changed = ~F.col("price").eqNullSafe(F.lag("price").over(pair.orderBy("day")))
+    periods = (days.withColumn("changed", changed.cast("int")).withColumn("period", F.sum("changed").over(pair.orderBy("day")))
+               .groupBy(*PAIR, "period").agg(F.min("day").alias("valid_from"), F.max("day").alias("last_sale_day"),
+                                             F.min("price").alias("price"), F.count(F.lit(1)).alias("sale_days")))
+    valid_to = F.date_sub(F.lead("valid_from").over(pair.orderBy("valid_from")), 1)
+    return periods.select(*PAIR, "valid_from", valid_to.alias("valid_to"), "last_sale_day", "price", "sale_days")
+
+
+def price_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The price list of all sales lines, written for later jobs and read back."""
+    out = run_folder(spark, "price_history")
+    write_table(price_history(Tables(spark, folder).daily_sales), out)
+    return spark.read.parquet(out)
+
+
+def with_valid_price(lines: DataFrame, periods: DataFrame, day: str) -> DataFrame:
+    """``lines`` with ``valid_price``, the price of the period of their shop and item that holds ``day``; else null.
+
+    Periods are cut at the ends of months, and lines meet those of their own month only: a shop's
+    best-selling item so spreads over as many groups as there are months.
+    """
+    month = lambda c: F.trunc(c, "month")
+    upto = lines.agg(F.max(day)).first()[0]  # a last period is cut for no month after this
+    if upto is None:
+        return lines.withColumn("valid_price", F.lit(None).cast("double"))
+    last = F.least(F.coalesce("valid_to", F.lit(upto)), F.lit(upto))
+    needed = periods.join(lines.select(*PAIR).distinct(), PAIR, "left_semi").where(F.col("valid_from") <= last)
+    cut = needed.select(
+        *[F.col(k).alias(f"_{k}") for k in PAIR], "valid_from", last.alias("last"), F.col("price").alias("valid_price"),
+        F.explode(F.sequence(month("valid_from"), month(last), F.expr("interval 1 month"))).alias("month"))
+    same = [F.col(k) == F.col(f"_{k}") for k in PAIR] + [month(day) == F.col("month"), F.col(day).between(F.col("valid_from"), F.col("last"))]
+    return lines.join(cut, same, "left").select(*lines.columns, "valid_price")
+
+
+def refund_price_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every return with the price at which its shop was selling the item that day, and the gap to it."""
+    sales = Tables(spark, folder).daily_sales
+    periods = price_history_job(spark, folder)
+    returns = sales.where("item_cnt_day < 0").withColumn("day", parse_sale_day("date"))
+    return with_valid_price(returns, periods, "day").drop("day").withColumn("refund_gap", F.col("item_price") - F.col("valid_price"))

@@ -33,3 +33,34 @@ SELECT d.date, d.date_block_num, d.shop_id, d.item_id, d.item_price, d.item_cnt_
 FROM daily_sales d JOIN usual u ON d.item_id = u.item_id
 WHERE d.item_price > 0 AND (d.item_price > 10 * u.usual_price OR d.item_price * 10 < u.usual_price)
 """
+
+_PERIODS = f"""
+days AS (
+  SELECT shop_id, item_id, {_DAY} AS day, min(item_price) AS price FROM daily_sales
+  WHERE item_cnt_day > 0 AND item_price > 0 AND {_DAY} IS NOT NULL GROUP BY ALL),
+changes AS (
+  SELECT *, price IS DISTINCT FROM lag(price) OVER pair AS changed FROM days
+  WINDOW pair AS (PARTITION BY shop_id, item_id ORDER BY day)),
+numbered AS (
+  SELECT *, sum(changed::INT) OVER (PARTITION BY shop_id, item_id ORDER BY day) AS period FROM changes),
+periods AS (
+  SELECT shop_id, item_id, min(day) AS valid_from, max(day) AS last_sale_day, min(price) AS price, count(*) AS sale_days
+  FROM numbered GROUP BY shop_id, item_id, period)
+"""
+
+PRICE_HISTORY_SQL = f"""
+WITH {_PERIODS}
+SELECT shop_id, item_id, valid_from,
+       CAST(lead(valid_from) OVER (PARTITION BY shop_id, item_id ORDER BY valid_from) - 1 AS DATE) AS valid_to,
+       last_sale_day, price, sale_days
+FROM periods
+"""
+
+REFUND_PRICE_CHECK_SQL = f"""
+WITH {_PERIODS},
+refunds AS (SELECT *, {_DAY} AS day FROM daily_sales WHERE item_cnt_day < 0)
+SELECT r.date, r.date_block_num, r.shop_id, r.item_id, r.item_price, r.item_cnt_day, p.price AS valid_price,
+       r.item_price - p.price AS refund_gap
+FROM refunds r ASOF LEFT JOIN periods p
+  ON r.shop_id = p.shop_id AND r.item_id = p.item_id AND r.day >= p.valid_from
+"""

@@ -1,6 +1,6 @@
 """DuckDB SQL that states what the monthly profiles return."""
 
-from shoplens.plans.sales_sql import MONTHLY_CTE
+from shoplens.plans.sales_sql import MONTHLY_CTE, RICH_CTE
 
 MONTHLY_TREND_SQL = "WITH " + MONTHLY_CTE + """,
 totals AS (
@@ -58,3 +58,14 @@ k AS (SELECT date_block_num, count(item_cnt_month) AS rows FROM monthly GROUP BY
 SELECT k.date_block_num, k.rows, q.q25, q.q50, q.q75
 FROM k LEFT JOIN q ON k.date_block_num IS NOT DISTINCT FROM q.date_block_num
 """
+
+SALES_LEVEL_TOTALS_SQL = "WITH " + RICH_CTE + """
+SELECT date_block_num,
+       CASE WHEN grouping(shop_id) = 0 THEN 'shop' WHEN grouping(city_name) = 0 THEN 'city' WHEN grouping(item_id) = 0 THEN 'item'
+            WHEN grouping(item_category_name) = 0 THEN 'category' ELSE 'total' END AS level,
+       item_category_name, item_id, city_name, shop_id, sum(item_cnt_day) AS units, count(*) AS lines,
+       count(DISTINCT item_id) AS items, count(DISTINCT shop_id) AS shops
+FROM rich
+GROUP BY GROUPING SETS ((date_block_num), (date_block_num, item_category_name), (date_block_num, item_category_name, item_id),
+                        (date_block_num, city_name), (date_block_num, city_name, shop_id))
+"""

@@ -163,6 +163,18 @@ def test_csv_sink_round_trip_and_inference(spark, tmp_path):
     assert dict(inferred.dtypes)["shop_id"] == "int" and inferred.count() == 5
 
 
+def test_csv_sink_quotes_what_readers_might_trim_split_or_lose(spark, tmp_path):
+    # Made-up names with edge spaces, a tab, a line break and a comma in a column name.
+    rows = [(1, " a", 0.5), (2, "b\t", None), (3, 'c "d"', 1e10), (4, "", 2.0), (5, None, -1.0), (6, "e\nf", 3.0), (7, "g h", 4.0)]
+    df = spark.createDataFrame(rows, "id int, `name, raw` string, x double").coalesce(1)
+    write_csv(df, str(tmp_path / "out"))
+    [part] = (tmp_path / "out").glob("part-*")
+    assert part.read_bytes().decode() == (
+        'id,"name, raw",x\n1," a",0.5\n2,"b\t",\n3,"c ""d""",1.0E10\n4,"",2.0\n5,,-1.0\n6,"e\nf",3.0\n7,g h,4.0\n')
+    assert write_csv(df.where("id > 9"), str(tmp_path / "none")) == 0
+    assert read_csv(spark, str(tmp_path / "none")).columns == df.columns
+
+
 def test_chain_from_csv_to_csv_gives_the_same_tables(spark, odd):
     root = fresh_dir()
     tables = Tables(spark, odd)
