@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import whole_row
+from shoplens.llm.storage import parts_of, whole_row
 
 # region name -> rack name -> shard number -> weight
 Tree = dict[str, dict[str, dict[int, float]]]
@@ -85,7 +85,7 @@ def number_slots(df: DataFrame, group: str, order: list[str], slot: str = "slot"
     so a group of any size never has to fit in one task.  Equal rows get different
     slots in no fixed order.  An existing column named like ``slot`` is replaced.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts_of(df)
     df = df.drop(slot)
     keys = [F.col(c).alias(f"key{i}") for i, c in enumerate(order)]
     rows = df.select(whole_row(df), F.col(group).alias("group"), F.pmod(F.xxhash64(*order), F.lit(parts)).alias("part"), *keys)

@@ -23,6 +23,8 @@ ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 DATE = (r"(?<![0-9./\-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})"
         r"(?![0-9]|[./\-][0-9])")
 PHONE = r"(?<![0-9+])\+[0-9]{1,3}[ .\-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .\-]?[0-9]{2,4}){2,3}(?![0-9])"
+# Country codes of one and two digits; all others have three.
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 SOCIAL = r"(?<![0-9\-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])"
 CARD = (r"(?<![0-9])(?:[0-9]{4}[ \-][0-9]{4}[ \-][0-9]{4}[ \-][0-9]{4}|[0-9]{4}[ \-][0-9]{6}[ \-][0-9]{5}|[0-9]{13,19})"
         r"(?![0-9])")
@@ -112,19 +114,39 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """A day from 1900 to 2099, which are 319 * 229 days, in the format it was written in."""
+    """A day from 1900 to 2099, which are 319 * 229 days, in the format it was written in.
+
+    With slashes the month comes first where that reads as a date.  Other days, above the 12th, are permuted
+    again until they are above the 12th once more, so that no two dates meet in one text.
+    """
     first = F.to_date(F.lit("1900-01-01"))
+
+    def moved(days: Column) -> Column:
+        pair = permute_pair(F.pmod(days, F.lit(319)), F.floor(days / 319), F.lit(319), F.lit(229), F.lit(key))
+        return _let(pair, lambda m: (m.r * 319 + m.l).cast("int"))
+
+    def moved_late(days: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.lit(64)), moved(days), lambda x, _: F.when(
+            F.dayofmonth(F.date_add(first, x)) > 12, x).otherwise(moved(x)))
+
     out = value
-    for shape, form in ((r"^\d{4}-", "yyyy-MM-dd"), (r"\.", "dd.MM.yyyy"), (r"/", "MM/dd/yyyy"), (r"/", "dd/MM/yyyy")):
+    for shape, form, move in ((r"^\d{4}-", "yyyy-MM-dd", moved), (r"\.", "dd.MM.yyyy", moved),
+                              (r"^(?:0\d|1[0-2])/", "MM/dd/yyyy", moved), (r"^(?:1[3-9]|[23]\d)/", "dd/MM/yyyy", moved_late)):
         days = F.datediff(F.try_to_date(value, form), first)
-        moved = permute_pair(F.pmod(days, F.lit(319)), F.floor(days / 319), F.lit(319), F.lit(229), F.lit(key))
-        new = _let(moved, lambda m: F.date_format(F.date_add(first, (m.r * 319 + m.l).cast("int")), form))
-        # The first format that reads the day is used; of the two with slashes that is the month first.
-        fits = value.rlike(shape) & days.between(0, 319 * 229 - 1)
-        out = F.when(fits & (out == value), new).otherwise(out)
+        new = F.date_format(F.date_add(first, move(days)), form)
+        out = F.when(value.rlike(shape) & days.between(0, 319 * 229 - 1), new).otherwise(out)
     return out
 
 
+def _phone(value: Column, key: str) -> Column:
+    """The country code kept and the other digits permuted, in the form that the number was written in."""
+    def renew(digits: Column) -> Column:
+        code = F.regexp_extract(digits, COUNTRY, 0)
+        rest = permute_text(F.substring(digits, F.length(code) + 1, F.length(digits)), key)
+        return _let(F.concat(code, rest), lambda new: _fill(value, new))
+    return _let(F.regexp_replace(value, "[^0-9]", ""), renew)
+
+
 def _iban_rest(value: Column) -> Column:
     """Remainder by 97 of an account number with its first four characters moved to the end."""
     moved = F.concat(F.substring(value, F.lit(5), F.length(value)), F.substring(value, 1, 4))
@@ -156,8 +178,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(value.contains("@"), F.concat(permute_text(name, key), F.substring(value, F.length(name) + 1, F.length(value))))
             .when(value.rlike(whole(SECRET)), permute_text(value, key, 6))
             .when(value.rlike(r"^[A-Z]{2}[0-9]{2}"), _iban(value, key))
-            .when(value.startswith("+"), _let(F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[^0-9]|[0-9]{7})", 0),
-                                             lambda code: F.concat(code, permute_text(F.substring(value, F.length(code) + 1, F.length(value)), key))))
+            .when(value.startswith("+"), _phone(value, key))
             .when(value.rlike(whole(ADDRESS)), _address(value, key))
             .when(value.rlike(whole(DATE)), _date(value, key))
             .when(value.rlike(whole(SOCIAL)), permute_text(value, key))
@@ -172,7 +193,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", changed: str = "
     """
     docs = docs.drop(changed)
     whole = F.col(f"row.`{text}`")
-    likely = whole.rlike(r"@|[0-9][0-9.\-/ ()]*[0-9]")
+    likely = whole.rlike(r"@|[0-9][0-9.\-/ ()]*[0-9]|[0-9a-fA-F]{32}")
     rows = docs.select(whole_row(docs)).withColumn("found", F.when(likely, F.regexp_extract_all(whole, F.lit(f"({ANY})"), 1)))
     hit = F.size("found") > 0
     rows = rows.withColumn("new", F.when(hit, F.transform("found", lambda v: pseudonym(v, key))))

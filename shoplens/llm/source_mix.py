@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.feistel import permute_index
-from shoplens.llm.storage import saved, whole_row
+from shoplens.llm.storage import parts_of, saved, whole_row
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)  # of the sources in code point order, repeating
@@ -55,8 +55,7 @@ def packed(sizes: DataFrame, block: int = BLOCK) -> DataFrame:
     Documents are ordered by a hash of their keys.  Sums over hash parts are added up first,
     so that no task has to hold a whole source.
     """
-    parts = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64("doc_id", "row_key"), F.lit(parts)).alias("part")
+    part = F.pmod(F.xxhash64("doc_id", "row_key"), F.lit(parts_of(sizes))).alias("part")
     rows = sizes.filter(F.col("size") > 0).select("*", part)
     sums = rows.groupBy("source", "part").agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.partitionBy("source").orderBy("part")) - F.col("words")
@@ -102,17 +101,18 @@ def document_sizes(docs: DataFrame) -> DataFrame:
                        F.xxhash64("source", "text").alias("row_key"))
 
 
-def taken_pieces(rows: DataFrame, slots: DataFrame, block: int = BLOCK) -> DataFrame:
-    """The part of each packed document in each block, joined with the slots that take the block.
-
-    One row for each document and block, also where no slot takes it: ``from`` (first word, from 0),
-    ``words`` and ``copies``.
-    """
+def in_blocks(rows: DataFrame, block: int = BLOCK) -> DataFrame:
+    """One row for each packed document and block that it lies in: ``from`` (first word, from 0) and ``words``."""
     end = F.col("start") + F.col("size")
     pieces = rows.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))))
     begin = F.greatest(F.col("block") * block, F.col("start"))
-    pieces = (pieces.withColumn("from", begin - F.col("start"))
-              .withColumn("words", F.least((F.col("block") + 1) * block, end) - begin))
+    return (pieces.withColumn("from", begin - F.col("start"))
+            .withColumn("words", F.least((F.col("block") + 1) * block, end) - begin))
+
+
+def taken_pieces(rows: DataFrame, slots: DataFrame, block: int = BLOCK) -> DataFrame:
+    """The part of each packed document in each block, and in how many slots (``copies``) the mix takes that block."""
+    pieces = in_blocks(rows, block)
     drawn = slots.groupBy(F.col("source").alias("_source"), F.col("block").alias("_block")).agg(
         F.count(F.lit(1)).alias("copies"))
     # Spark takes the slots for few, as they come from a small table of sources, and would broadcast them.
@@ -120,15 +120,36 @@ def taken_pieces(rows: DataFrame, slots: DataFrame, block: int = BLOCK) -> DataF
             .withColumn("copies", F.coalesce("copies", F.lit(0))).drop("_source", "_block"))
 
 
+def _mix(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The stored sizes and targets, the packed documents, and the stored mix: a source's block for every shard and slot."""
+    sizes = saved(document_sizes(docs), "mix-sizes")
+    targets = saved(source_targets(sizes), "mix-targets")
+    return sizes, targets, packed(sizes), saved(mix_slots(targets, seed), "mix-slots")
+
+
+def mixed_blocks(docs: DataFrame, seed: int = 17, block: int = BLOCK) -> DataFrame:
+    """The mix block by block, as a training job reads it.
+
+    One row for each ``shard`` and ``slot``: ``source``, ``pass``, ``block``, and ``pieces``, the documents in it
+    in order, with their first word (from 0) and number of words there.
+    """
+    _, _, rows, slots = _mix(docs, seed)
+    pieces = in_blocks(rows, block).groupBy("source", "block").agg(F.sort_array(F.collect_list(
+        F.struct("start", "doc_id", "from", "words"))).alias("pieces"))
+    pieces = pieces.select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.transform(
+        "pieces", lambda p: F.struct(p.doc_id.alias("doc_id"), p["from"].alias("from"), p.words.alias("words"))).alias("pieces"))
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
+    return slots.join(pieces, same).drop("_source", "_block")
+
+
 def mix_report(docs: DataFrame, seed: int = 17) -> DataFrame:
     """What the mix takes of each document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken``.
 
     Null and empty texts have size 0 and are never taken; a null source is a source of its own.
     Repeated rows are packed one after the other and counted apart.
     """
-    sizes = saved(document_sizes(docs), "mix-sizes")
-    targets = saved(source_targets(sizes), "mix-targets")
-    pieces = taken_pieces(packed(sizes), mix_slots(targets, seed))
+    sizes, targets, rows, slots = _mix(docs, seed)
+    pieces = taken_pieces(rows, slots)
     taken = pieces.groupBy("doc_id", "source", "start", "size").agg(F.sum(F.col("words") * F.col("copies")).alias("taken"))
     none = sizes.filter(F.col("size") == 0).select("doc_id", "source", "size", F.lit(0).cast("long").alias("taken"))
     named = targets.withColumnRenamed("source", "_source")
@@ -144,9 +165,8 @@ def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
     after pass, each word with the white space behind it.  Documents that the mix leaves out are
     dropped, and equal rows become one that holds what was taken of all of them.
     """
-    sizes = saved(document_sizes(docs), "mix-sizes")
-    targets = saved(source_targets(sizes), "mix-targets")
-    pieces = taken_pieces(packed(sizes), mix_slots(targets, seed)).filter(F.col("copies") > 0)
+    _, _, rows, slots = _mix(docs, seed)
+    pieces = taken_pieces(rows, slots).filter(F.col("copies") > 0)
     runs = pieces.groupBy("doc_id", "row_key").agg(F.sort_array(F.collect_list(F.struct("start", "from", "words", "copies"))).alias("runs"))
     words = F.split(F.regexp_replace("row.text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     turns = F.sequence(F.lit(1), F.array_max(F.transform("runs", lambda r: r.copies)))

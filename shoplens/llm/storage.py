@@ -22,3 +22,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def whole_row(df: DataFrame) -> Column:
     """All columns of ``df`` as one struct ``row``, so that no helper column can clash with them."""
     return F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row")
+
+
+PART_ROWS = 10_000
+
+
+def parts_of(rows: DataFrame) -> int:
+    """Parts of about PART_ROWS rows to deal ``rows`` out to; it depends on the data alone, not on any setting."""
+    return rows.count() // PART_ROWS + 1

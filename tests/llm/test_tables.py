@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shoplens.llm import hash_tree, source_mix, toxicity, url_filter, vector_groups
+from shoplens.llm import hash_tree, source_mix, storage, toxicity, url_filter, vector_groups
 
 
 def test_growing_the_tree_only_moves_rows_to_the_new_shard(spark):
@@ -67,6 +67,24 @@ def test_mix_meets_its_targets(spark):
     assert source_mix.mix_report(docs.limit(0)).count() == 0
 
 
+def test_mix_depends_on_no_setting_and_its_blocks_give_the_report(spark, monkeypatch):
+    monkeypatch.setattr(storage, "PART_ROWS", 40)
+    docs = mix_docs(spark).dropDuplicates(["doc_id"])
+    taken = {r.doc_id: r.taken for r in source_mix.mix_report(docs).collect()}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        assert {r.doc_id: r.taken for r in source_mix.mix_report(docs).collect()} == taken
+        blocks = source_mix.mixed_blocks(docs).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted((b.shard, b.slot) for b in blocks) == [(0, i) for i in range(len(blocks))]
+    read = Counter()
+    for b in blocks:
+        read.update({p.doc_id: p.words for p in b.pieces})
+    assert read == {i: n for i, n in taken.items() if n}
+
+
 def test_mixed_documents_hold_the_words_taken(spark):
     docs = mix_docs(spark).dropDuplicates(["doc_id"])
     taken = {r.doc_id: r.taken for r in source_mix.mix_report(docs).collect() if r.taken}
