@@ -22,10 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import saved, whole_row
 
 SAMPLE = 20_000  # most labelled texts that the classifier is fitted on
-LEXICON = 5_000  # most entries of the lexicon
 LEAST_SEEN = 3  # texts that an entry must occur in
 STARTS = (4, 5)  # lengths of the word beginnings in the lexicon
 NEAR = 5  # words
@@ -101,8 +100,7 @@ def _learn_lexicon(rows: DataFrame) -> list[Lexicon]:
         all_toxic, all_clean = (sum(total[k + f] for f in folds) for k in "tc")
         weight = F.log((toxic + 0.5) / (all_toxic + 1.0)) - F.log((clean + 0.5) / (all_clean + 1.0))
         found = (table.filter("entry <> ''").select("entry", weight.alias("weight"), toxic.alias("seen"))
-                 .filter((F.col("seen") >= LEAST_SEEN) & (F.col("weight") > 1.5))
-                 .orderBy(F.desc(F.col("weight") * F.log1p("seen")), "entry").limit(LEXICON))
+                 .filter((F.col("seen") >= LEAST_SEEN) & (F.col("weight") > 1.5)))  # as many as SAMPLE texts can hold
         out.append(Lexicon({r.entry: r.weight for r in found.collect()}))
     return out
 
@@ -124,7 +122,7 @@ def _with_features(rows: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
 
 @dataclass
 class ToxicityModel:
-    """A fitted classifier; without examples of both kinds it gives every text ``constant``."""
+    """A fitted classifier; without trees it gives every text ``constant``."""
 
     lexicon: Lexicon
     constant: float
@@ -133,7 +131,7 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with the column ``text`` replaced by ``score``, from 0 to 1; an older ``score`` is dropped."""
-        others = F.struct(*[docs[c] for c in docs.columns if c not in ("text", "score")])
+        others = F.struct(*[docs[f"`{c}`"] for c in docs.columns if c not in ("text", "score")])
         rows = docs.select(others.alias("others"), "text")
         if self.trees is None:
             return rows.select("others.*", F.lit(self.constant).alias("score"))
@@ -152,7 +150,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
 
     ``labels`` has ``doc_id`` and ``toxic``; rows without either are left out.  Each half of the sample gets
     its features from the lexicon learned on the other half, so that the trees see what a lexicon is worth on new
-    texts; the trees are grown on one half and calibrated on the other.
+    texts; the trees are grown on one half and calibrated on the other.  Where either half lacks toxic or other
+    texts, every text gets the share of toxic ones as its score, one half at most: so few labels condemn no text.
     """
     picked = (labels.filter("doc_id is not null and toxic is not null")
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -160,20 +159,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(2)).cast("int")
     texts = docs.select(F.col("doc_id"), "text")
     rows = saved(texts.join(F.broadcast(picked), "doc_id").withColumn("fold", fold), "toxicity-sample")
-    kinds = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    share = kinds.get(1, 0) / max(sum(kinds.values()), 1)
-    if len(kinds) < 2:
-        return ToxicityModel(Lexicon({}), share)
+    held = F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(2)) == 0
+    kinds = {(r.held, r.toxic): r["count"] for r in rows.groupBy(held.alias("held"), "toxic").count().collect()}
+    share = sum(n for (_, toxic), n in kinds.items() if toxic) / max(sum(kinds.values()), 1)
+    if len(kinds) < 4:
+        return ToxicityModel(Lexicon({}), min(share, 0.5))
     other, one, whole = _learn_lexicon(rows)
     ready = _with_features(rows.select("doc_id", "text", "toxic", F.col("fold").alias("lexicon")), [other, one])
     ready = saved(ready, "toxicity-features").withColumn("features", array_to_vector("features")).withColumn("label", F.col("toxic").cast("double"))
-    held = F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(2)) == 0
     trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(ready.filter(~held))
-    calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(_raw(trees, ready.filter(held)))
+    # Many texts get the same output; one weighted row for each value is all that the calibration needs.
+    outputs = _raw(trees, ready.filter(held)).groupBy("raw").agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("weight"))
+    calibration = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="weight", predictionCol="score").fit(outputs)
     return ToxicityModel(whole, share, trees, calibration)
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """``docs`` without the texts that score ``threshold`` or more, with the same columns."""
-    scored = model.score(docs.select(F.struct(*docs.columns).alias("row"), "text"))
+    scored = model.score(docs.select(whole_row(docs), "text"))
     return scored.filter(F.col("score") < threshold).select("row.*")

@@ -179,6 +179,16 @@ def test_toxic_texts_are_told_apart(spark):
     assert alone.score(docs).agg(F.max("score")).first()[0] == 0.0
 
 
+def test_few_labels_and_odd_columns_condemn_no_text(spark):
+    docs, labels = toxic_docs(spark)
+    docs = docs.withColumn("a.b", F.lit(1)).unionByName(spark.createDataFrame([(2000, "word1 " * 200_000, "x", 1)], "doc_id long, text string, score string, `a.b` int"))
+    for some in (labels.filter("doc_id in (0, 1)"), labels.filter("doc_id = 0"), labels.filter("toxic = 1"), labels):
+        model = toxicity.fit_toxicity(docs, some)
+        kept = toxicity.without_toxic(docs, model)
+        assert kept.columns == docs.columns
+        assert kept.filter("doc_id in (1, 1000, 1001, 2000)").count() == 4
+
+
 def test_pipeline_runs_over_odd_tables(spark, odd):
     out = corpus_pipeline.run(spark, odd)
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
