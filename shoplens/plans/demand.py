@@ -67,7 +67,7 @@ def demand_history_job(spark: SparkSession, folder: str, last_month: int = LAST_
 
 
 def fit_forecast(history: DataFrame, month: int) -> PipelineModel | None:
-    """A linear model of a month's units, fitted on the months before ``month``; None without any.
+    """A linear model of a month's units, fitted on up to TRAINING_MONTHS months before ``month``; None without any.
 
     A pair's first month is left out: it always has sales, which the months to forecast need not have.
     The normal equations take one pass over the rows and no random start.
