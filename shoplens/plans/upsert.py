@@ -20,7 +20,6 @@ nothing.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.enrich import attach_monthly_attributes, dated_lines
 from shoplens.operators.rollup import combine_key_partials, line_partials
-from shoplens.sources.sinks import list_children, read_text_file, rename_path, write_text_file
+from shoplens.sources.manifests import latest_manifest, publish_manifest
 from shoplens.sources.tables import Tables
 
 _NULL_MONTH = "null"
@@ -56,18 +55,7 @@ class MonthlyStore:
         ``parts`` maps ``month-bucket`` to a folder and its number of groups, ``buckets`` each month
         to its number of buckets, and ``batches`` lists the ids of applied batches.
         """
-        names = [n for n in list_children(self.spark, self._manifest_dir()) if n.endswith(".json")]
-        if not names:
-            return {"version": 0, "buckets": {}, "parts": {}, "batches": []}
-        text = read_text_file(self.spark, f"{self._manifest_dir()}/{max(names)}")
-        return json.loads(text)
-
-    def _commit(self, manifest: dict) -> None:
-        version = manifest["version"]
-        tmp = f"{self._manifest_dir()}/.pending-{uuid.uuid4().hex}"
-        write_text_file(self.spark, tmp, json.dumps(manifest))
-        if not rename_path(self.spark, tmp, f"{self._manifest_dir()}/{version:010d}.json"):
-            raise RuntimeError(f"manifest version {version} was committed by another writer")
+        return latest_manifest(self.spark, self._manifest_dir()) or {"version": 0, "buckets": {}, "parts": {}, "batches": []}
 
     # Reading ---------------------------------------------------------------
 
@@ -102,8 +90,9 @@ class MonthlyStore:
             parts, buckets = self._merged_parts(manifest, new)
         finally:
             new.unpersist()
-        self._commit({"version": manifest["version"] + 1, "buckets": buckets, "parts": parts,
-                      "batches": [*manifest["batches"], batch_id]})
+        publish_manifest(self.spark, self._manifest_dir(), {
+            "version": manifest["version"] + 1, "buckets": buckets, "parts": parts,
+            "batches": [*manifest["batches"], batch_id]})
         return True
 
     def _merged_parts(self, manifest: dict, new: DataFrame) -> tuple[dict, dict]:
