@@ -110,7 +110,7 @@ class Segment:
 
     def near(self, words: tuple[bytes, ...], span: int) -> np.ndarray:
         """Places of the rarest word that have every other word within ``span`` words, in the same document."""
-        lists = sorted((self.postings(w) for w in set(words)), key=len)
+        lists = sorted((self.postings(w) for w in sorted(set(words))), key=len)
         found = lists[0]
         for places in lists[1:]:
             if not len(found) or not len(places):
@@ -193,6 +193,34 @@ def find_passages(index: DataFrame, benchmark: DataFrame, window: int = WINDOW)
             .select("segment", "place", "items", merged.words.alias("n_hit")))
 
 
+_NEAR = pa.schema([("doc_id", pa.int64()), ("row_key", pa.int64()), ("item", pa.string()), ("place", pa.int64())])
+
+
+def find_near(index: DataFrame, queries: dict[str, str], span: int) -> DataFrame:
+    """Where all words of a query stand near each other, in any order.
+
+    ``queries`` maps an item's name to its words.  Returns ``doc_id``, ``row_key``, ``item`` and ``place``: each place (from
+    0) of the item's rarest word, in that part of the index, that has every other word within ``span`` words of the
+    same document.  Of equally rare words the first in byte order is taken.  A query without words finds nothing.
+    """
+    wanted = {item: tuple(sorted(set(words_of(text.encode())))) for item, text in queries.items()}
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                segment, ids, keys = Segment(row), row["doc_ids"], row["row_keys"]
+                for item, words in wanted.items():
+                    if not words or not all(w in segment.number for w in words):
+                        continue
+                    found = segment.near(words, span)
+                    documents = np.searchsorted(segment.first, found, side="right") - 1
+                    places = (found - segment.first[documents]).tolist()
+                    yield pa.RecordBatch.from_pylist([
+                        {"doc_id": ids[d], "row_key": keys[d], "item": item, "place": at} for d, at in zip(documents.tolist(), places)], schema=_NEAR)
+
+    return index.mapInArrow(search, "doc_id long, row_key long, item string, place long")
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, share: float = 0.05) -> DataFrame:
     """How much of each document consists of benchmark windows.
 
