@@ -25,6 +25,8 @@ RUN = 3  # words hashed together to find the minimiser
 BATCH_WORDS = 1_000_000
 BUCKET_BYTES = 12_000_000  # of text that a bucket stands for
 HOT_WINDOWS = 100_000  # a minimiser of so many windows does not have them in one bucket
+MOST_HOT = 4_000_000  # minimisers treated so; in a corpus that could have more, it takes more windows
+SAMPLE = 1_024  # one window in so many is counted to find them
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 _PACKED = pa.schema([("bucket", pa.int64()), ("doc_ids", pa.binary()), ("row_keys", pa.binary()), ("firsts", pa.binary()),
@@ -125,20 +127,22 @@ def _minimisers(codes: np.ndarray, size: int) -> np.ndarray:
     return _over(_over(codes, RUN, lambda a, b: _mixed(a, b, 1)), size - RUN + 1, np.minimum)
 
 
-def _frequent(batches: Iterable[pa.RecordBatch], size: int, share: float) -> Iterator[pa.RecordBatch]:
-    """Minimisers with their number of different windows, where that is at least ``share`` of a batch's words."""
+def _sampled(batches: Iterable[pa.RecordBatch], size: int, sample: int) -> Iterator[pa.RecordBatch]:
+    """Minimisers of one in ``sample`` different windows of each batch, with how many of them have each.
+
+    Windows are chosen by their hash and the batch, so that one that every batch holds is chosen in some.
+    """
     for docs in _documents(batches, size):
         lengths = np.array([len(d[2]) for d in docs])
         codes = _hashes.of([w for d in docs for w in d[2]])
-        least, limit = _minimisers(codes, size), share * len(codes)
-        whole = np.repeat(np.cumsum(lengths), lengths)[:len(least)] - np.arange(len(least)) >= size
-        values, counts = np.unique(least[whole], return_counts=True)
-        often = np.flatnonzero(whole & np.isin(least, values[counts >= limit]))
-        if len(often):
-            _, first = np.unique(window_hashes(codes, size)[0][often], return_index=True)
-            values, counts = np.unique(least[often[first]], return_counts=True)
-            kept = counts >= limit
-            yield pa.RecordBatch.from_arrays([pa.array(values[kept].view(np.int64)), pa.array(counts[kept])], names=["minimiser", "windows"])
+        hashes = _over(codes, size, lambda a, b: _mixed(a, b, 0))
+        batch = np.array([docs[0][1]], np.int64).view(np.uint64)
+        at = np.flatnonzero(_mixed(hashes, batch) % np.uint64(sample) == 0)
+        at = at[np.repeat(np.cumsum(lengths), lengths)[at] - at >= size]  # inside one document
+        at = at[np.unique(hashes[at], return_index=True)[1]]
+        runs = _over(codes, RUN, lambda a, b: _mixed(a, b, 1))
+        values, counts = np.unique(runs[at[:, None] + np.arange(size - RUN + 1)].min(1), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["minimiser", "windows"])
 
 
 def _pack(batches: Iterable[pa.RecordBatch], buckets: int, size: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -234,17 +238,18 @@ _SPANS = pa.schema([("doc_id", pa.int64()), ("row_key", pa.int64()),
 def packed_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """The windows of all documents, packed by ``bucket``; equal ones are in the same bucket.
 
-    Frequent minimisers are counted first.  A batch leaves out those below a share of its words that
-    adds up to half of HOT_WINDOWS at most over the corpus, so none with HOT_WINDOWS is missed.
+    Frequent minimisers are found first, in a sample of all windows that is the same share of any corpus.
+    The sample only decides where windows meet, never which are compared.  A text has fewer windows than
+    bytes / 2, so at most MOST_HOT minimisers can reach half of the limit.
     """
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), F.xxhash64("text"), F.col("text").cast("binary").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets, share, hot = size // BUCKET_BYTES + 1, HOT_WINDOWS / max(size, 1), []
+    buckets, limit, hot = size // BUCKET_BYTES + 1, max(HOT_WINDOWS, size / MOST_HOT), []
     rows = rows.filter("text is not null")
     if buckets > 1:
-        frequent = rows.mapInArrow(lambda batches: _frequent(batches, window, share), "minimiser long, windows long")
+        frequent = rows.mapInArrow(lambda batches, sample=SAMPLE: _sampled(batches, window, sample), "minimiser long, windows long")
         hot = [r.minimiser for r in frequent.groupBy("minimiser").agg(F.sum("windows").alias("windows"))
-               .filter(F.col("windows") >= HOT_WINDOWS / 2).collect()]
+               .filter(F.col("windows") * SAMPLE >= limit / 2).collect()]
     spread = np.array(hot, np.int64).view(np.uint64)
     return rows.mapInArrow(lambda batches: _pack(batches, buckets, window, spread), PACKED_SCHEMA)
 
