@@ -129,15 +129,21 @@ def windows_of(text: bytes | None, size: int = WINDOW) -> list[tuple[bytes, ...]
 
 
 def _search(batches: Iterable[pa.RecordBatch], query) -> Iterator[pa.RecordBatch]:
-    """Hits of each document: its place in the segment, the items found, and the merged spans that they cover."""
+    """Hits of each document: its place in the segment, the items found, and the merged spans that they cover.
+
+    Only windows whose words all occur in a segment are looked up there.
+    """
     windows, terms = query.value
+    numbers = np.concatenate([n for _, n, _ in windows]) if windows else np.zeros(0, np.int64)
+    begins = np.cumsum([0] + [len(n) for _, n, _ in windows])[:-1]
     for batch in batches:
         for row in batch.to_pylist():
             segment = Segment(row)
             known = np.fromiter((t in segment.number for t in terms), bool, len(terms))
             edges, items = defaultdict(list), defaultdict(set)
-            for words, numbers, ids in windows:
-                if known[numbers].all() and len(found := segment.phrase(words)):
+            possible = np.flatnonzero(np.logical_and.reduceat(known[numbers], begins)) if windows else begins
+            for words, _, ids in map(windows.__getitem__, possible.tolist()):
+                if len(found := segment.phrase(words)):
                     documents = np.searchsorted(segment.first, found, side="right") - 1
                     for place, d in zip((found - segment.first[documents]).tolist(), documents.tolist()):
                         edges[d].append((place, place + len(words)))
