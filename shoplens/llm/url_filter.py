@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import saved
-from shoplens.operators.joins import BroadcastLimit, lookup_join
+from shoplens.operators.joins import lookup_join
 
 # Characters that the models tell apart: digits count as 0, all others as ~, and ^ stands before the first.
 ALPHABET = list("abcdefghijklmnopqrstuvwxyz0/._?=&#%:-~^")
 ORDER = 6
 MIN_SEEN = 2  # a context seen less often says no more than the next shorter one
-BROADCAST_ROWS = 10_000  # larger tables of contexts are joined by shuffle
+BROADCAST_ROWS = 100_000  # larger tables of contexts, about 600 bytes a row, are joined by shuffle
+COMMON_RUNS = 1_000_000  # runs of characters, about 40 bytes each, whose scores are sent to all tasks
 UNIT = 1e-9  # scores are added up as whole numbers of this size, so their order does not matter
 # Weight, in characters, of the next shorter context's estimate.
 PRIOR = 4.0
@@ -112,11 +113,13 @@ def score_urls(urls: DataFrame, model: DataFrame) -> DataFrame:
     """``urls`` with ``score``: the mean log-likelihood difference of the characters of ``spelling``.
 
     Each character uses the longest context that the model kept.  It is looked up once for each
-    different run of ORDER + 1 characters.  A URL without characters, or without a model, scores 0.
+    different run of ORDER + 1 characters, and each different spelling is scored once.  The COMMON_RUNS most
+    frequent runs are sent to all tasks, so only characters in rarer ones are shuffled.  A URL without
+    characters, or without a model, scores 0.
     """
-    rows = saved(urls.withColumn("_row", F.monotonically_increasing_id()), "numbered-urls")
-    characters = _characters(rows.select("_row", "spelling")).select("_row", F.concat("context", "next").alias("run"))
-    runs, found = characters.select("run").distinct(), []
+    texts = saved(urls.select("spelling").distinct().withColumn("_row", F.monotonically_increasing_id()), "url-spellings")
+    characters = _characters(texts).select("_row", F.concat("context", "next").alias("run"))
+    runs, found = characters.groupBy("run").agg(F.count(F.lit(1)).alias("uses")), []
     for order in range(ORDER, -1, -1):
         level = _if_small(model.filter(F.length("context") == order).select(
             F.col("context").alias(f"_context{order}"), F.col("ratio").alias(f"_ratio{order}")))
@@ -124,10 +127,18 @@ def score_urls(urls: DataFrame, model: DataFrame) -> DataFrame:
         found.append(F.col(f"_ratio{order}"))
     place = F.array_position(F.array(*[F.lit(c) for c in ALPHABET]), F.substring("run", ORDER + 1, 1)).cast("int")
     value = F.coalesce(F.get(F.coalesce(*found), place - 1), F.lit(0.0))
-    values = saved(runs.select("run", F.round(value / UNIT).cast("long").alias("value")), "url-runs")
-    scores = lookup_join(characters, values, "run", BroadcastLimit(max_rows=BROADCAST_ROWS)).groupBy("_row").agg(
-        (F.sum("value") * UNIT / F.count(F.lit(1))).alias("score"))
-    return rows.join(scores, "_row", "left").select(*urls.columns, F.coalesce("score", F.lit(0.0)).alias("score"))
+    values = saved(runs.select(F.col("run").alias("_run"), "uses", F.round(value / UNIT).cast("long").alias("value")), "url-runs")
+    total = F.sum("value").alias("value")
+    if values.count() <= COMMON_RUNS:
+        sums = characters.join(F.broadcast(values), F.col("run") == F.col("_run")).groupBy("_row").agg(total)
+    else:
+        common = saved(values.orderBy(F.desc("uses"), "_run").limit(COMMON_RUNS), "common-url-runs")
+        looked_up = characters.join(F.broadcast(common), F.col("run") == F.col("_run"), "left")
+        rare = looked_up.filter("_run is null").select("_row", "run").join(values, F.col("run") == F.col("_run"))
+        sums = (looked_up.filter("_run is not null").groupBy("_row").agg(total)
+                .unionByName(rare.groupBy("_row").agg(total)).groupBy("_row").agg(total))
+    scores = saved(texts.join(sums, "_row").select("spelling", (F.col("value") * UNIT / F.length("spelling")).alias("_score")), "spelling-scores")
+    return lookup_join(urls, scores, "spelling").withColumn("score", F.coalesce("_score", F.lit(0.0))).drop("_score")
 
 
 def calibrated_threshold(scored: DataFrame) -> float:

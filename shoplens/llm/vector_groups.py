@@ -9,6 +9,7 @@ compared, in double precision, where they pass the same filter.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,52 +23,60 @@ from shoplens.llm.storage import saved
 
 COSINE = 0.98
 BLOCKS = 3
-CODES = 48  # code vectors of a block, so CODES ** BLOCKS filters
-SLACK = 0.04  # how far below its best inner product a unit vector still passes filters; more finds more
+FILTERS = 64  # filters for each vector of the table, so that a filter's group does not grow with the table
+# How far below its best inner product a unit vector still passes filters; more finds more.  It is divided by the root
+# of the vector's length, as inner products with random directions are, and by that of the logarithm of the block's
+# codes, as the best of them lie closer together the more there are.
+SLACK = 0.6
 TOGETHER = 1_000  # larger groups are compared in pairs of parts of about this size
 SEED = 7
 
-_codes: dict[int, tuple] = {}
+_codes: dict[tuple[int, int], tuple] = {}
 
 
-def _product_code(size: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Signs and rotation for vectors of ``size`` numbers, and the blocks' code vectors."""
-    if size not in _codes:
+def codes_for(rows: int) -> int:
+    """Code vectors of a block, for a table of so many rows; every combination over the blocks is a filter."""
+    return max(8, math.ceil((FILTERS * rows) ** (1 / BLOCKS)))
+
+
+def _product_code(size: int, count: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Signs and rotation for vectors of ``size`` numbers, and ``count`` code vectors for each block."""
+    if (size, count) not in _codes:
         rng = np.random.default_rng(SEED)
         width = max(4, 1 << (size - 1).bit_length())
         turn = np.ones((1, 1))
         while len(turn) < width:
             turn = np.block([[turn, turn], [turn, -turn]])
         signs = rng.choice([-1.0, 1.0], width)
-        codes = [rng.standard_normal((CODES, len(part))) for part in np.array_split(np.arange(width), BLOCKS)]
+        codes = [rng.standard_normal((count, len(part))) for part in np.array_split(np.arange(width), BLOCKS)]
         codes = [c / np.linalg.norm(c, axis=1, keepdims=True) / np.sqrt(BLOCKS) for c in codes]
-        _codes[size] = signs, turn / np.sqrt(width), codes
-    return _codes[size]
+        _codes[size, count] = signs, turn / np.sqrt(width), codes
+    return _codes[size, count]
 
 
-def passed_filters(vector: np.ndarray) -> np.ndarray:
-    """The numbers of all filters that the unit vector passes, its best one included."""
-    signs, turn, codes = _product_code(len(vector))
+def passed_filters(vector: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of all filters that the unit vector passes, its best one included; blocks have ``count`` codes."""
+    signs, turn, codes = _product_code(len(vector), count)
     turned = turn @ (np.pad(vector, (0, len(signs) - len(vector))) * signs)
     cuts = np.cumsum([0] + [c.shape[1] for c in codes])
     own = [c @ turned[a:b] for c, a, b in zip(codes, cuts, cuts[1:])]
     best = [o.max() for o in own]
     numbers, sums = np.zeros(1, np.int64), np.zeros(1)
-    threshold = sum(best) - SLACK
+    threshold = sum(best) - SLACK / np.sqrt(len(signs) * np.log(count))
     for i, values in enumerate(own):  # only beginnings that can still reach the threshold are carried on
-        sums, numbers = (sums[:, None] + values).ravel(), (numbers[:, None] * CODES + np.arange(CODES)).ravel()
+        sums, numbers = (sums[:, None] + values).ravel(), (numbers[:, None] * count + np.arange(count)).ravel()
         alive = sums + sum(best[i + 1:]) >= threshold
         sums, numbers = sums[alive], numbers[alive]
     return numbers
 
 
-def _filters(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _filters(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for row in batch.to_pylist():
             vector = np.array(row["embedding"], np.float64)
             unit = vector / np.linalg.norm(vector)
-            filters = passed_filters(unit)
+            filters = passed_filters(unit, count)
             rows.extend({**row, "filter": f, "filters": filters.tolist()} for f in filters.tolist())
         yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
             [("id", pa.int64()), ("copies", pa.int64()), ("kind", pa.int64()), ("embedding", pa.list_(pa.float32())),
@@ -139,8 +148,9 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     distinct = saved(rows.filter("fine").groupBy("label", "embedding").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
     kind = F.xxhash64("label", F.size("embedding")).alias("kind")
+    count = codes_for(distinct.count())
     filtered = saved(distinct.select("id", "copies", kind, "embedding").mapInArrow(
-        _filters, "id long, copies long, kind long, embedding array<float>, filter long, filters array<long>"), "vector-filters")
+        lambda batches: _filters(batches, count), "id long, copies long, kind long, embedding array<float>, filter long, filters array<long>"), "vector-filters")
     sizes = filtered.groupBy("kind", "filter").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     parts = F.ceil(F.col("size") / TOGETHER).cast("int")
     sizes = saved(sizes.select(F.col("kind").alias("_kind"), F.col("filter").alias("_filter"), parts.alias("parts")), "filter-sizes")
