@@ -15,14 +15,14 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 20
 RUN = 3  # words hashed together to find the minimiser
-BATCH_WORDS = 1_000_000
+BATCH_BYTES = 6_000_000
+HASHED_BYTES = 1 << 16
 BUCKET_BYTES = 12_000_000  # of text that a bucket stands for
 HOT_WINDOWS = 100_000  # a minimiser of so many windows does not have them in one bucket
 MOST_HOT = 4_000_000  # minimisers treated so; in a corpus that could have more, it takes more windows
@@ -35,20 +35,40 @@ PACKED_SCHEMA = "bucket long, doc_ids binary, row_keys binary, firsts binary, co
 SPANS_SCHEMA = "doc_id long, row_key long, spans array<struct<first: int, last: int>>"
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, kept for the next time."""
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_BYTES = np.random.default_rng(5).integers(1, 1 << 64, 256, np.uint64)  # a number for each byte value
+_BASE = 0x5851F42D4C957F2D  # any odd number has an inverse modulo 2 ** 64
+_powers: list[np.ndarray] = []
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > 500_000:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def _powers_up_to(size: int) -> list[np.ndarray]:
+    """Powers of _BASE and of its inverse, modulo 2 ** 64."""
+    if not _powers or len(_powers[0]) < size:
+        _powers[:] = [np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size, x, np.uint64)]))
+                      for x in (_BASE, pow(_BASE, -1, 1 << 64))]
+    return _powers
 
 
-_hashes = WordHashes()
+def words_in(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, end and 64-bit hash of each word of ``text``.
+
+    A word's hash is a polynomial over its bytes, taken as the difference of two running sums.  The sums run
+    over HASHED_BYTES at a time, which stay in the processor's cache, or over one longer word.
+    """
+    data = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    codes = np.empty(len(starts), np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(data) + HASHED_BYTES, HASHED_BYTES)).tolist()
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            first, size = starts[a], int(ends[b - 1] - starts[a])
+            up, down = _powers_up_to(size)
+            sums = np.zeros(size + 1, np.uint64)
+            np.cumsum(_BYTES[data[first:first + size]] * up[:size], out=sums[1:])
+            at = starts[a:b] - first
+            codes[a:b] = (sums[ends[a:b] - first] - sums[at]) * down[at]
+    return starts, ends, codes ^ (codes >> np.uint64(32))
 
 
 def _mixed(a: np.ndarray, b: np.ndarray, by: int = 0) -> np.ndarray:
@@ -107,20 +127,31 @@ def _spans(doc: np.ndarray, first: np.ndarray, doc_ids: np.ndarray, row_keys: np
     return pa.RecordBatch.from_arrays([pa.array(doc_ids[owner[new]]), pa.array(row_keys[owner[new]]), lists], names=["doc_id", "row_key", "spans"])
 
 
-def _documents(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[tuple[int, int, list[bytes]]]]:
-    """Id, row key and words of the documents that have a window, about BATCH_WORDS words at a time."""
+class Texts:
+    """Some documents' ids and row keys, with their words in one text."""
+
+    def __init__(self, docs: list[tuple[int, int, bytes]]):
+        self.ids, self.keys = (np.array([d[i] for d in docs], np.int64) for i in (0, 1))
+        self.text = b" ".join(d[2] for d in docs)
+        self.starts, self.ends, self.codes = words_in(self.text)
+        after = np.cumsum([len(d[2]) + 1 for d in docs])
+        self.lengths = np.diff(np.searchsorted(self.starts, after), prepend=0)  # words of each document
+
+
+def _documents(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Texts]:
+    """The documents that are long enough for a window, about BATCH_BYTES at a time."""
     docs, total = [], 0
     for batch in batches:
         for key, row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            words = text.as_py().split()
-            if len(words) >= size:
-                docs.append((key, row, words))
-                total += len(words)
-                if total >= BATCH_WORDS:
-                    yield docs
+            text = text.as_py()
+            if len(text) >= 2 * size - 1:
+                docs.append((key, row, text))
+                total += len(text)
+                if total >= BATCH_BYTES:
+                    yield Texts(docs)
                     docs, total = [], 0
     if docs:
-        yield docs
+        yield Texts(docs)
 
 
 def _minimisers(codes: np.ndarray, size: int) -> np.ndarray:
@@ -133,10 +164,9 @@ def _sampled(batches: Iterable[pa.RecordBatch], size: int, sample: int) -> Itera
     Windows are chosen by their hash and the batch, so that one that every batch holds is chosen in some.
     """
     for docs in _documents(batches, size):
-        lengths = np.array([len(d[2]) for d in docs])
-        codes = _hashes.of([w for d in docs for w in d[2]])
+        codes, lengths = docs.codes, docs.lengths
         hashes = _over(codes, size, lambda a, b: _mixed(a, b, 0))
-        batch = np.array([docs[0][1]], np.int64).view(np.uint64)
+        batch = docs.keys[:1].view(np.uint64)
         at = np.flatnonzero(_mixed(hashes, batch) % np.uint64(sample) == 0)
         at = at[np.repeat(np.cumsum(lengths), lengths)[at] - at >= size]  # inside one document
         at = at[np.unique(hashes[at], return_index=True)[1]]
@@ -152,14 +182,12 @@ def _pack(batches: Iterable[pa.RecordBatch], buckets: int, size: int, hot: np.nd
     """
     packer = zstandard.ZstdCompressor(level=1)
 
-    def rows(docs: list[tuple[int, int, list[bytes]]]) -> pa.RecordBatch:
-        ids, keys = (np.array([d[i] for d in docs], np.int64) for i in (0, 1))
-        lengths = np.array([len(d[2]) for d in docs])
-        words = [w for d in docs for w in d[2]]
-        codes, ends = _hashes.of(words), np.cumsum(lengths)
+    def rows(docs: Texts) -> pa.RecordBatch:
+        ids, keys, lengths, codes = docs.ids, docs.keys, docs.lengths, docs.codes
+        ends = np.cumsum(lengths)
         h1, h2 = window_hashes(codes, size)
         least = _minimisers(codes, size)
-        owner = np.repeat(np.arange(len(docs)), lengths)[:len(h1)]
+        owner = np.repeat(np.arange(len(ids)), lengths)[:len(h1)]
         start = np.arange(len(h1)) - (ends - lengths)[owner]
         whole = np.flatnonzero(start + size <= lengths[owner])
         place = (np.unique(ids, return_inverse=True)[1].astype(np.int64)[owner[whole]] << 32) | start[whole]
@@ -169,7 +197,7 @@ def _pack(batches: Iterable[pa.RecordBatch], buckets: int, size: int, hot: np.nd
             spans = _spans(owner[whole[later]], start[whole[later]], ids, keys)
             with (sink := pa.BufferOutputStream()), pa.ipc.new_stream(sink, spans.schema) as writer:
                 writer.write_batch(spans)
-            out.append({"bucket": int(place[0] ^ len(words)) % buckets, "words": sink.getvalue().to_pybytes()})
+            out.append({"bucket": int(place[0] ^ len(codes)) % buckets, "words": sink.getvalue().to_pybytes()})
         first = whole[~later]
         spread = np.isin(least[first], hot)
         single, first = first[spread], first[~spread]
@@ -190,7 +218,7 @@ def _pack(batches: Iterable[pa.RecordBatch], buckets: int, size: int, hot: np.nd
             bucket = (least[head] % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             head, count, bucket = head[order], count[order], bucket[order]
-            strings = [b" ".join(words[a:b]) for a, b in zip(head.tolist(), (head + count + size - 1).tolist())]
+            strings = [docs.text[a:b] for a, b in zip(docs.starts[head].tolist(), docs.ends[head + count + size - 2].tolist())]
             edges = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(bucket)]
             for a, b in zip(edges, edges[1:]):
                 at = head[a:b]
@@ -213,7 +241,7 @@ def _count(table: pa.Table, size: int) -> pa.Table:
     if packed:
         unpacker = zstandard.ZstdDecompressor()
         packed.sort(key=lambda r: r["words"] is None)  # windows that came as hashes stand last
-        codes = np.concatenate([np.empty(0, np.uint64), *(_hashes.of(unpacker.decompress(r["words"]).split()) for r in packed if r["words"])])
+        codes = np.concatenate([np.empty(0, np.uint64), *(words_in(unpacker.decompress(r["words"]))[2] for r in packed if r["words"])])
         known = np.concatenate([np.empty((2, 0), np.uint64), *(np.frombuffer(r["hashes"], np.uint64).reshape(2, -1) for r in packed if r["hashes"])], 1)
         ids, keys = (np.concatenate([np.frombuffer(r[c], np.int64) for r in packed]) for c in ("doc_ids", "row_keys"))
         firsts, counts = (np.concatenate([np.frombuffer(r[c], np.int32) for r in packed]).astype(np.int64) for c in ("firsts", "counts"))
