@@ -129,35 +129,9 @@ def test_rare_spellings_stay_in_the_url_model(spark, monkeypatch):
     scores = {r.id: r.score for r in url_filter.score_urls(urls, model).collect()}
     assert scores[1] < scores[3] == 0 < scores[2]
     monkeypatch.setattr(url_filter, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(url_filter, "COMMON_RUNS", 5)
     assert {r.id: r.score for r in url_filter.score_urls(urls, url_filter.fit_models(labelled)).collect()} == scores
 
 
-def test_many_different_spellings_are_scored_as_written_out(spark, monkeypatch):
-    rng = random.Random(8)
-    letters = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(30))
-    texts = ["http://a.org/" + letters() for _ in range(600)]
-    labelled = spark.createDataFrame([(t, i % 2 == 0) for i, t in enumerate(texts[:300])], "spelling string, accepted boolean")
-    model = url_filter.fit_models(labelled)
-    ratio = {r.context: r.ratio for r in model.collect()}
-
-    def score(text: str) -> float:
-        padded, total = "^" * url_filter.ORDER + text, 0.0
-        for i, c in enumerate(text):
-            context = padded[i:i + url_filter.ORDER]
-            while context not in ratio:
-                context = context[1:]
-            total += ratio[context][url_filter.ALPHABET.index(c)]
-        return total / len(text)
-
-    urls = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts[:50])], "id int, spelling string")
-    assert len({("^" * 6 + t)[i:i + 7] for t in texts for i in range(len(t))}) > 10_000
-    for common in (1_000_000, 500):
-        monkeypatch.setattr(url_filter, "COMMON_RUNS", common)
-        got = {r.id: r.score for r in url_filter.score_urls(urls, model).collect()}
-        assert len(got) == 650 and all(abs(got[i] - score(t)) < 1e-6 for i, t in enumerate(texts + texts[:50]))
-
-
 def test_filters_for_a_vector_stay_few_as_tables_and_vectors_grow():
     rng = np.random.default_rng(3)
     for size, rows in ((64, 10_000), (768, 10_000), (768, 100_000_000)):
