@@ -15,6 +15,13 @@ from shoplens.sources.tables import Tables
 FAR = 10  # times the usual price
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written and read back, so that what it is made of is read once."""
+    out = run_folder(table.sparkSession, name)
+    write_table(table, out)
+    return table.sparkSession.read.parquet(out)
+
+
 def latest_rates(days: DataFrame, usd_rates: DataFrame) -> DataFrame:
     """For each distinct ``day``, the positive rate of the latest day up to it, however old.
 
@@ -36,7 +43,7 @@ def revenue_usd(sales: DataFrame, usd_rates: DataFrame) -> DataFrame:
     lines = sales.where("item_price > 0 and item_cnt_day <> 0").select(
         *MONTHLY_KEYS, parse_sale_day("date").alias("day"), (F.col("item_cnt_day") > 0).alias("sale"),
         (F.col("item_price") * F.abs("item_cnt_day")).alias("value"))
-    rated = lookup_join(lines, latest_rates(lines.select("day"), usd_rates), "day")
+    rated = lookup_join(lines, _stored(latest_rates(lines.select("day"), usd_rates), "day_rates"), "day")
 
     def total(kept, value):
         return F.coalesce(F.sum(F.when(kept, value)), F.lit(0.0))
@@ -50,9 +57,8 @@ def revenue_usd(sales: DataFrame, usd_rates: DataFrame) -> DataFrame:
 
 def revenue_usd_job(spark: SparkSession, folder: str) -> DataFrame:
     """Turnover per month, shop and item, written and read back."""
-    tables, out = Tables(spark, folder), run_folder(spark, "revenue_usd")
-    write_table(revenue_usd(tables.daily_sales, tables.usd_rates), out)
-    return spark.read.parquet(out)
+    tables = Tables(spark, folder)
+    return _stored(revenue_usd(tables.daily_sales, tables.usd_rates), "revenue_usd")
 
 
 def usual_prices(priced: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ def price_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Sales lines priced more than ten times above or below their item's median price."""
     priced = Tables(spark, folder).daily_sales.where("item_price > 0")
     price, usual = F.col("item_price"), F.col("usual_price")
-    return lookup_join(priced, usual_prices(priced), "item_id").where((price > FAR * usual) | (price * FAR < usual))
+    return lookup_join(priced, _stored(usual_prices(priced), "usual_prices"), "item_id").where((price > FAR * usual) | (price * FAR < usual))
 
 
 PAIR = ["shop_id", "item_id"]
@@ -96,9 +102,7 @@ def price_history(sales: DataFrame) -> DataFrame:
 
 def price_history_job(spark: SparkSession, folder: str) -> DataFrame:
     """The price list of all sales lines, written for later jobs and read back."""
-    out = run_folder(spark, "price_history")
-    write_table(price_history(Tables(spark, folder).daily_sales), out)
-    return spark.read.parquet(out)
+    return _stored(price_history(Tables(spark, folder).daily_sales), "price_history")
 
 
 def with_valid_price(lines: DataFrame, periods: DataFrame, day: str) -> DataFrame:
