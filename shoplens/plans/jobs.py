@@ -14,14 +14,13 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoplens.operators.enrich import fix_categories, rich_sales
+from shoplens.operators.enrich import clustered_by_item, fix_categories, rich_sales
 from shoplens.operators.joins import DEFAULT_LIMIT, BroadcastLimit
-from shoplens.operators.rollup import monthly_rollup
+from shoplens.operators.rollup import sorted_monthly_rollup
 from shoplens.session import run_folder
 from shoplens.sources.csv_ingest import ingest_tables, write_csv
-from shoplens.sources.schemas import INPUT_SCHEMAS, MONTHLY_KEYS, RICH
+from shoplens.sources.schemas import INPUT_SCHEMAS, RICH
 from shoplens.sources.sinks import (
     counted, is_complete, observed_rows, read_text_file, write_table, write_text_file,
 )
@@ -61,7 +60,7 @@ def run_rich_sales(spark: SparkSession, input_folder: str, out_path: str,
     if categories_path:
         cats = conform(spark.read.parquet(categories_path), INPUT_SCHEMAS["item_categories"],
                        "fixed categories")
-    rich = rich_sales(tables, limit, sales=sales, fixed_categories=cats)
+    rich = rich_sales(tables, limit, sales=clustered_by_item(sales), fixed_categories=cats)
     written = write_table(rich, out_path, mode)
     return JobReport("rich_sales", out_path, observed_rows(read_obs), written)
 
@@ -74,7 +73,7 @@ def run_monthly_sales(spark: SparkSession, rich_path: str, out_path: str,
                       mode: str = "errorifexists") -> JobReport:
     """Roll the rich table at ``rich_path`` up by month, shop and item; write it sorted by key."""
     rich, read_obs = counted(read_rich(spark, rich_path), "rich rows read")
-    monthly = monthly_rollup(rich).orderBy(*[F.col(k).asc_nulls_first() for k in MONTHLY_KEYS])
+    monthly = sorted_monthly_rollup(rich)
     written = write_table(monthly, out_path, mode)
     return JobReport("monthly_sales", out_path, observed_rows(read_obs), written)
 

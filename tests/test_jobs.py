@@ -193,3 +193,12 @@ def test_quarantine_and_enrichment_share_all_positive_lines(spark, odd):
     counts = run_quarantine(spark, odd, f"{root}/held", f"{root}/rich")
     assert counts["held"] + counts["passed_on"] == Tables(spark, odd).daily_sales.where("item_cnt_day > 0").count()
     assert counts["rich_rows"] == jobs.read_rich(spark, f"{root}/rich").where("date is not null").count()
+
+
+def test_stored_rich_lines_of_an_item_share_a_file(spark, small):
+    folder = fresh_dir()
+    for name in INPUT_SCHEMAS:
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    jobs.run_rich_sales(spark, folder, f"{folder}/rich")
+    places = spark.read.parquet(f"{folder}/rich").select("item_id", F.input_file_name()).distinct()
+    assert places.count() == places.select("item_id").distinct().count()
