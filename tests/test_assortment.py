@@ -130,6 +130,13 @@ def test_similar_names_match_brute_force(spark):
     assert_same_rows(got.select("item_id", "new_item_id", "similarity").collect(), want)
 
 
+def test_name_groups_are_never_broadcast(spark):
+    items = spark.createDataFrame([(1, "blue shirt"), (2, "red shirt")], "item_id long, item_name string")
+    found = match_items(items, items.toDF("new_item_id", "new_item_name"))
+    assert found.count() == 2
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_unsold_demand_ignores_its_month_and_ranks_well(spark, medium):
     sales = spark.read.parquet(f"{medium}/daily_sales.parquet")
     changed = sales.where("date_block_num < 33 or item_id % 2 = 0")
