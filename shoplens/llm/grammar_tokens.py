@@ -9,8 +9,13 @@ decoded without the ids before it.
 from __future__ import annotations
 
 import gc
+import json
+import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +27,7 @@ from pyspark.sql import functions as F
 BLOCK_IDS = 2_000_000  # a block is closed when it holds so many ids
 PASSES = 5  # rounds of pair replacement; a symbol so stands for up to 2 ** PASSES ids
 PASS_RULES = 3_000  # most new symbols in a round
-SAMPLE_STEP = 4  # pairs are ranked by counting at every so many positions
-LEAST_SEEN = 8  # sampled occurrences that make a pair worth a rule
+LEAST_SEEN = 8  # occurrences that make a pair worth a rule, which takes 12 bytes and saves 2 at each
 BYTES_AT_ONCE = 4_000_000  # of text that is encoded together
 CACHED_WORDS = 500_000  # and as many again from before
 HASH = np.uint64(0x9E3779B97F4A7C15)
@@ -31,6 +35,8 @@ HASH = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_SCHEMA = ("part int, block int, n_ids long, doc_ids array<bigint>, ends array<bigint>, "
                 "first_symbol long, pairs binary, lengths binary, symbols binary, symbol_bytes int")
 
+# Small letters that normalizing leaves as they are.
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _PUNCTUATION = ",.!?:;#$%&*\""
 _encoders: dict[int, "WordEncoder"] = {}
 
@@ -49,6 +55,9 @@ class WordEncoder:
         # This common pattern never puts letters and punctuation into one token.
         self.splits = r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+" in definition.replace("\\\\", "\\")
         self.folds = self.splits and '"Lowercase"' in definition
+        self.letters = re.compile(f"[{_SMALL_LETTERS}]+") if self.splits and _keeps_letters(json.loads(definition)) else None
+        if self.letters:
+            self.in_model = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in _SMALL_LETTERS}
         self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
 
@@ -76,28 +85,39 @@ class WordEncoder:
 
     def _ids_of(self, parts: list[str]) -> list[bytes]:
         """The ids of each part; new ones are encoded, those known from before the last clearing taken over."""
-        found, new = list(map(self.known.get, parts)), []
+        found = list(map(self.known.get, parts))
         missing = [i for i, x in enumerate(found) if x is None]
-        for part in (parts[i] for i in missing):
-            if (ids := self.older.get(part)) is None:
-                new.append(part)
-            else:
-                self.known[part] = ids
-        self._encode_new(new)
-        for i in missing:
-            found[i] = self.known[parts[i]]
+        words = [parts[i] for i in missing]
+        ids = list(map(self.older.get, words))
+        new = [i for i, x in enumerate(ids) if x is None]
+        if self.letters:
+            tokenize, plain, rest = self.tokenizer.model.tokenize, self.letters.fullmatch, []
+            for i in new:
+                word = words[i]
+                if plain(word):
+                    word = word if word.isascii() else word.translate(self.in_model)
+                    ids[i] = array("I", [t.id for t in tokenize(word)]).tobytes()
+                else:
+                    rest.append(i)
+            new = rest
+        for i, x in zip(new, self._encode_new([words[i] for i in new])):
+            ids[i] = x
+        self.known.update(zip(words, ids))
+        for i, x in zip(missing, ids):
+            found[i] = x
         return found
 
-    def _encode_new(self, words: list[str]) -> None:
+    def _encode_new(self, words: list[str]) -> list[bytes]:
         """Encode some words at a time: the tokenizer slows down on long texts."""
         texts = [" ".join(words[i:i + 100]) for i in range(0, len(words), 100)]
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        ids = np.array([i for e in found for i in e.ids], dtype="<u4")
-        first = np.cumsum([0] + [len(t) + 1 for t in texts])
-        at = np.fromiter((begin + o[0] for begin, e in zip(first.tolist(), found) for o in e.offsets), np.int64, len(ids))
+        sizes = list(map(len, found))
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), "<u4", sum(sizes))
+        first = np.cumsum([0] + [len(t) + 1 for t in texts])[:-1]
+        at = np.fromiter(map(itemgetter(0), chain.from_iterable(e.offsets for e in found)), np.int64, len(ids)) + np.repeat(first, sizes)
         cuts = np.searchsorted(at, np.cumsum([0] + [len(w) + 1 for w in words])).tolist()
         raw = ids.tobytes()
-        self.known.update((w, raw[4 * a:4 * b]) for w, a, b in zip(words, cuts, cuts[1:]))
+        return [raw[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, ``end`` behind each one, and where each text ends among them.
@@ -119,27 +139,38 @@ class WordEncoder:
         split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         words = split.flatten().dictionary_encode()
         parts = pa.concat_arrays(self._parts(words.dictionary)).dictionary_encode()
-        # The ids of the different parts stand one after the other, those of the end last.
         found = self._ids_of(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
-        found.append(np.uint32(end).astype("<u4").tobytes())
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        first, ids = np.cumsum(size) - size, np.frombuffer(b"".join(found), "<u4")
-        # Each word is its two parts, and the end of a text a word of its own.
-        both = np.append(parts.indices.to_numpy().reshape(2, -1), [[len(found) - 1], [len(found) - 1]], axis=1).T
+        # Each different word is its two parts, and the end of a text a word of its own, behind all others.
+        ids, ends = _picked(np.frombuffer(b"".join(found), "<u4"), size, parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        ids, size = np.append(ids, np.uint32(end)), np.append(np.diff(ends[1::2], prepend=0), 1)
         last = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
-        order = both[np.insert(words.indices.to_numpy(), last, len(both) - 1)]
-        sizes = size[order]
-        sizes[last + np.arange(len(last)), 1] = 0
-        order, sizes = order.ravel(), sizes.ravel()
-        ends = np.cumsum(sizes)
-        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[order] - (ends - sizes), sizes)
-        return ids[places], ends[2 * (last + np.arange(len(last)))]
-
-
-def _find_rules(ids: np.ndarray) -> np.ndarray:
-    """The most frequent pairs of neighbours, as 64-bit numbers, from a regular sample of positions."""
-    at = np.arange(0, len(ids) - 1, SAMPLE_STEP)
-    pairs, seen = np.unique((ids[at].astype(np.uint64) << np.uint64(32)) | ids[at + 1], return_counts=True)
+        ids, ends = _picked(ids, size, np.insert(words.indices.to_numpy(), last, len(size) - 1))
+        return ids, ends[last + np.arange(len(last))]
+
+
+def _keeps_letters(definition: dict) -> bool:
+    """Whether a word of small letters goes to the tokenizer's model whole and unchanged, only with its bytes spelt as characters."""
+    first, then = definition["normalizer"] or {}, definition["pre_tokenizer"] or {}
+    before = first.get("normalizers", [])
+    split = then.get("pretokenizers", [])
+    return ([x["type"] for x in before] == ["NFC", "Replace", "Lowercase"] and before[1]["pattern"] == {"Regex": r"\s+"}
+            and [x["type"] for x in split] == ["Split", "ByteLevel"] and not split[1]["add_prefix_space"]
+            and definition["model"]["type"] == "BPE" and not any(x["content"].isalpha() for x in definition["added_tokens"]))
+
+
+def _picked(ids: np.ndarray, size: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the runs named in ``order``, and where each run ends; ``ids`` holds runs of the given sizes."""
+    sizes = size[order]
+    ends = np.cumsum(sizes)
+    places = np.repeat((np.cumsum(size) - size)[order] - (ends - sizes), sizes)
+    places += np.arange(len(places))
+    return ids[places], ends
+
+
+def _find_rules(code: np.ndarray) -> np.ndarray:
+    """The most frequent of all pairs of neighbours; a pair is one number."""
+    pairs, seen = np.unique(code, return_counts=True)
     keep = np.flatnonzero(seen >= LEAST_SEEN)
     return pairs[keep[np.argsort(-seen[keep], kind="stable")[:PASS_RULES]]]
 
@@ -148,19 +179,22 @@ def compress(ids: np.ndarray) -> dict:
     """Replace frequent pairs, round by round; returns the fields of BLOCK_SCHEMA that hold the grammar."""
     x = ids.astype(np.uint32)
     first = int(x.max(initial=0)) + 1
-    pairs = np.zeros(0, np.uint64)
+    # A pair is one number of two halves; short halves, where all symbols fit, are counted in half the time.
+    kind, half = (np.uint32, 16) if first + PASSES * PASS_RULES <= 1 << 16 else (np.uint64, 32)
+    half, factor, rest = kind(half), kind(HASH >> np.uint64(64 - 2 * half)), kind(2 * half - 16)
+    pairs = np.zeros(0, kind)
     for _ in range(PASSES):
-        rules = _find_rules(x) if len(x) > 1 else pairs[:0]
+        code = (x[:-1].astype(kind) << half) | x[1:]
+        rules = _find_rules(code)
         if not len(rules):
             break
         # A hash table with one pair in a slot; pairs that lose their slot wait for the next round.
-        slot = (rules * HASH) >> np.uint64(48)
-        table, number = np.zeros(1 << 16, np.uint64), np.zeros(1 << 16, np.uint32)
+        slot = (rules * factor) >> rest
+        table, number = np.zeros(1 << 16, kind), np.zeros(1 << 16, np.uint32)
         slot, winner = np.unique(slot, return_index=True)
         rules = rules[winner]
         table[slot], number[slot] = rules, first + len(pairs) + np.arange(len(rules), dtype=np.uint32)
-        code = (x[:-1].astype(np.uint64) << np.uint64(32)) | x[1:]
-        place = ((code * HASH) >> np.uint64(48)).astype(np.intp)
+        place = ((code * factor) >> rest).astype(np.intp)
         hit = np.flatnonzero((table[place] == code) & (code != 0))
         # Of overlapping pairs, take every second one from the left.
         run = np.flatnonzero(np.diff(hit, prepend=-2) != 1)
@@ -170,7 +204,7 @@ def compress(ids: np.ndarray) -> dict:
         keep = np.ones(len(x), bool)
         keep[hit + 1] = False
         x, pairs = x[keep], np.concatenate([pairs, rules])
-    halves = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], 1).astype("<u4")
+    halves = np.stack([pairs >> half, pairs & kind((1 << int(half)) - 1)], 1).astype("<u4")
     lengths = np.ones(first + len(pairs), np.int64)
     for i, (a, b) in enumerate(halves.tolist()):
         lengths[first + i] = lengths[a] + lengths[b]

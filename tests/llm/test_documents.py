@@ -208,6 +208,25 @@ def test_every_character_before_punctuation_gets_the_ids_of_the_tokenizer():
     assert [t for t, a, b in zip(texts, got, want) if a != b] == []
 
 
+def test_words_of_small_letters_get_the_ids_of_the_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = grammar_tokens.WordEncoder(f.read())
+    letters, rng = list(grammar_tokens._SMALL_LETTERS), np.random.default_rng(2)
+    words = letters + ["".join(rng.choice(letters, n)) for n in rng.integers(2, 30, 3000)]
+    ids, ends = tokenizer.encode(pa.array(words), end=2)
+    want = [e.ids + [2] for e in tokenizer.tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, ends)[:-1]] == want
+
+
+def test_pairs_at_every_position_are_counted():
+    # The pair (1, 2) stands only at places that are no multiple of four.
+    ids = np.arange(10, 4010, dtype="<u4")
+    ids[1::40], ids[2::40] = 1, 2
+    row = grammar_tokens.compress(ids)
+    assert np.frombuffer(row["pairs"], "<u4").reshape(-1, 2).tolist() == [[1, 2]]
+    assert (grammar_tokens.Block(row).ids(0, len(ids)) == ids).all()
+
+
 def test_any_range_of_a_token_block_can_be_decoded():
     rng = np.random.default_rng(1)
     ids = np.concatenate([np.tile(rng.integers(0, 50_000, 40), 60), np.zeros(300, int), rng.integers(0, 60, 4000)]).astype("<u4")
