@@ -1,3 +1,4 @@
+import datetime
 import itertools
 import math
 import random
@@ -37,6 +38,22 @@ def test_no_sales_give_no_rows(spark, query):
     assert query(spark, write_tables(spark, fresh_dir(), {})).count() == 0
 
 
+def test_items_together_are_counted_across_blocks_of_items(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "BLOCK_ITEMS", 5)
+    rng = random.Random(6)
+    days = [datetime.date(2014, 1, 1) + datetime.timedelta(days=i) for i in range(40)]
+    sold = {(shop, day): set(rng.sample(range(30), rng.randint(1, 12))) for shop in (1, 2, 9) for day in days}
+    rows = [(shop, day, item) for (shop, day), items in sold.items() for item in items]
+    got = baskets.items_together(spark.createDataFrame(rows, "shop_id long, day date, item_id long"), 100).collect()
+    want = {}
+    for a, b in itertools.combinations(range(30), 2):
+        if (both := sum({a, b} <= items for items in sold.values())) * 10 >= len(sold):
+            n = [[sum(x in items for (s, _), items in sold.items() if s == shop) for shop in (1, 2, 9)] for x in (a, b)]
+            want[a, b] = (sum(n[0]), sum(n[1]), both, pytest.approx(sum(x * y / len(days) for x, y in zip(*n))))
+    assert len(want) > 20
+    assert {(r.item_id_a, r.item_id_b): (r.baskets_a, r.baskets_b, r.baskets_both, r.expected_both) for r in got} == want
+
+
 def test_price_periods_and_refunds(spark):
     # Made-up lines: two prices on one day, a price that comes back, a gap, and returns around them.
     sale = lambda day, price: (day, 0, 1, 7, price, 1.0)
