@@ -129,7 +129,7 @@ def run_chain(spark: SparkSession, input_folder: str, out_root: str,
 
 
 def run_csv_chain(spark: SparkSession, csv_folder: str, out_root: str,
-                  mode: str = "errorifexists") -> dict[str, dict[str, int]]:
+                  mode: str = "errorifexists", compression: str = "none") -> dict[str, dict[str, int]]:
     """Build the rich and monthly tables from ``<name>.csv`` files and deliver both as CSV.
 
     They are written to ``rich_csv`` and ``monthly_csv`` under ``out_root``, beside the Parquet
@@ -140,7 +140,7 @@ def run_csv_chain(spark: SparkSession, csv_folder: str, out_root: str,
     run_rich_sales(spark, f"{out_root}/tables", f"{out_root}/rich", f"{out_root}/categories", mode)
     run_monthly_sales(spark, f"{out_root}/rich", f"{out_root}/monthly", mode)
     for name in ("rich", "monthly"):
-        write_csv(spark.read.parquet(f"{out_root}/{name}"), f"{out_root}/{name}_csv", mode)
+        write_csv(spark.read.parquet(f"{out_root}/{name}"), f"{out_root}/{name}_csv", mode, compression)
     return counts
 
 

@@ -175,6 +175,16 @@ def test_csv_sink_quotes_what_readers_might_trim_split_or_lose(spark, tmp_path):
     assert read_csv(spark, str(tmp_path / "none")).columns == df.columns
 
 
+def test_packed_csv_keeps_values_and_takes_less_disk(spark, tmp_path):
+    df = spark.createDataFrame([(i, ["", None, " a,\"b\" "][i % 3]) for i in range(3000)], "id long, text string")
+    sizes = []
+    for kind in ("none", "gzip"):
+        assert write_csv(df.coalesce(1), str(tmp_path / kind), compression=kind) == 3000
+        assert sorted(read_typed_csv(spark, str(tmp_path / kind), df.schema)[0].collect(), key=lambda r: r.id) == df.collect()
+        sizes.append(sum(f.stat().st_size for f in (tmp_path / kind).glob("part-*")))
+    assert sizes[1] * 2 < sizes[0]
+
+
 def test_chain_from_csv_to_csv_gives_the_same_tables(spark, odd):
     root = fresh_dir()
     tables = Tables(spark, odd)
