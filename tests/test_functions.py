@@ -63,3 +63,8 @@ def test_day_lookups_in_other_formats_join_on_dates(spark):
 def test_fill_text_keeps_a_closing_line_separator(spark):
     df = spark.createDataFrame([("z  ",), (" z \u0085",)], "c string")
     assert [r.f for r in df.selectExpr(f"{fill_text_sql('c')} AS f").collect()] == ["z  ", "z \u0085"]
+
+
+def test_fill_text_matches_no_pattern_against_whole_names(spark):
+    df = spark.createDataFrame([("a b",)], "c string").selectExpr(f"{fill_text_sql('c')} AS f")
+    assert "regexp" not in df._jdf.queryExecution().toString().lower()
