@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.enrich import clustered_by_item, fix_categories, rich_sales
 from shoplens.operators.joins import DEFAULT_LIMIT, BroadcastLimit
-from shoplens.operators.rollup import sorted_monthly_rollup
+from shoplens.operators.rollup import sorted_monthly_rollup, stored_attributes
 from shoplens.session import run_folder
 from shoplens.sources.csv_ingest import ingest_tables, write_csv
 from shoplens.sources.schemas import INPUT_SCHEMAS, RICH
@@ -72,9 +72,14 @@ def read_rich(spark: SparkSession, path: str) -> DataFrame:
 def run_monthly_sales(spark: SparkSession, rich_path: str, out_path: str,
                       mode: str = "errorifexists") -> JobReport:
     """Roll the rich table at ``rich_path`` up by month, shop and item; write it sorted by key."""
-    rich, read_obs = counted(read_rich(spark, rich_path), "rich rows read")
-    monthly = sorted_monthly_rollup(rich)
-    written = write_table(monthly, out_path, mode)
+    stored = read_rich(spark, rich_path)
+    rich, read_obs = counted(stored, "rich rows read")
+    shops, items = [texts.persist() for texts in stored_attributes(stored)]
+    try:
+        written = write_table(sorted_monthly_rollup(rich, shops, items), out_path, mode)
+    finally:
+        shops.unpersist()
+        items.unpersist()
     return JobReport("monthly_sales", out_path, observed_rows(read_obs), written)
 
 

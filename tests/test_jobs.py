@@ -6,6 +6,8 @@ from oracle import assert_same_rows, duck_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.joins import BroadcastLimit
+from shoplens.operators.rollup import monthly_rollup, sorted_monthly_rollup, stored_attributes
 from shoplens.plans import jobs
 from shoplens.plans.audits import run_quarantine
 from shoplens.plans.sales_sql import MONTHLY_SALES_SQL
@@ -48,6 +50,23 @@ def test_monthly_job_writes_sorted_rows(spark, small):
     assert keys == sorted(keys)
 
 
+def test_monthly_rollup_shuffles_numbers_in_place_of_texts(spark):
+    # Made-up rich rows: two names for an item, texts that move between columns, and missing values.
+    keys = [(0, 1, 1, "A", None), (0, 1, 1, None, "A"), (0, 1, 1, "A", None), (None, 2, 1, "B", "x"), (0, 3, 2, None, None)]
+    rich = spark.createDataFrame([(*k, n) for k in keys for n in ("later", "earlier", None)],
+                                 "date_block_num int, shop_id long, item_id long, shop_name string, shop_type string, item_name string").selectExpr(
+        "*", "date '2013-01-02' date", "1 holiday", "0 weekend", "2 dayofyear", "1 weekofyear", "'C' city_name", "1.5D lat", "2D long",
+        "item_name item_category_name", "2D item_cnt_day", "3D item_price", "30D usd_rate").localCheckpoint()
+    expected = sorted(map(str, monthly_rollup(rich).collect()))
+    for rows in (100, 1):
+        monthly = sorted_monthly_rollup(rich, *stored_attributes(rich), BroadcastLimit(max_rows=rows))
+        assert sorted(map(str, monthly.collect())) == expected
+    monthly = sorted_monthly_rollup(rich, *stored_attributes(rich))
+    plan = monthly._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    [moved] = [plan[i + 1] for i, line in enumerate(plan) if "RepartitionByExpression" in line]
+    assert "Aggregate" in moved and "item_name" not in moved and "shop_name" not in moved
+
+
 def test_chain_resumes_after_a_partial_stage(spark, small):
     root = fresh_dir()
     jobs.run_chain(spark, small, root, stages=("category_fix",))
