@@ -3,9 +3,9 @@ from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.sql import functions as F
 
 from shoplens.ml import models as M
-from shoplens.plans import models
+from shoplens.plans import features, models
 from shoplens.plans.features import run_feature_vectors, stored_monthly
-from shoplens.session import run_folder
+from shoplens.session import run_folder, settings
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +105,28 @@ def test_residuals_and_diagnostics(spark, small):
     diag = models.linear_diagnostics(spark, small).collect()
     assert sum(1 for r in diag if r.slot is None and r.name == "intercept") == 1
     assert sorted(r.slot for r in diag if r.slot is not None) == list(range(len(diag) - 1))
+
+
+def test_training_reads_large_vector_tables_in_small_parts(spark, small, monkeypatch):
+    """A task of the training holds all rows that it reads, so their number must not grow with the table."""
+    monkeypatch.setattr(features, "FILE_ROWS", 1000)
+    root = run_folder(spark, "small-parts")
+    _, path = run_feature_vectors(spark, stored_monthly(spark, small, root), root)
+    stored = spark.read.parquet(path)
+    assert stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 1000
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    monkeypatch.setattr(M, "TRAINING_READS", {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1k"})
+    seen = []
+    fit = M.GBTRegressor.fit
+    monkeypatch.setattr(M.GBTRegressor, "fit", lambda learner, rows: seen.append(rows.rdd.getNumPartitions()) or fit(learner, rows))
+    M.train_boosted(stored, M.BoostedSettings(max_iter=1, max_depth=1))
+    assert seen[0] >= stored.count() / 1000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_settings_return_after_an_error(spark):
+    key = "shoplens.test.setting"
+    with pytest.raises(ValueError), settings(spark, {key: "1"}):
+        assert spark.conf.get(key) == "1"
+        raise ValueError
+    assert spark.conf.get(key, None) is None
