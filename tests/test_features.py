@@ -159,3 +159,20 @@ def test_saved_encoders_give_unseen_values_their_extra_slot(spark, small, tmp_pa
     # Each one-hot column keeps one extra slot for values its vocabulary lacks.
     kept = {r.source_column for r in layout} & set(CATEGORY_INPUTS)
     assert kept
+
+
+def test_encoders_are_fitted_with_short_generated_methods(spark):
+    """The JVM interprets long methods, so Spark must not make them while rows are encoded."""
+    from shoplens.plans.features import _fit_save
+
+    class Encoder:
+        def fit(self, rows):
+            self.limit = int(rows.sparkSession.conf.get("spark.sql.codegen.hugeMethodLimit"))
+            return self
+
+        def save(self, path):
+            self.path = path
+
+    before = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    assert _fit_save(Encoder(), spark.range(1), "unused").limit <= 8000
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == before
