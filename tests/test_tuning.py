@@ -3,6 +3,7 @@ from helpers import fresh_dir
 from pyspark.ml.functions import array_to_vector
 
 from shoplens.__main__ import main
+from shoplens.ml.encoders import feature_pipeline_for, fit_prepared, prepared_rows
 from shoplens.ml.models import BoostedSettings, rmse, score, train_boosted
 from shoplens.plans import tuning
 from shoplens.plans.features import stored_monthly
@@ -36,3 +37,15 @@ def test_new_month_is_scored_from_saved_state_alone(spark, small):
     scores = spark.read.parquet(f"{root}/scores")
     assert scores.count() == spark.read.parquet(f"{root}/new").count() > 0
     assert scores.where("prediction is null or isnan(prediction)").isEmpty()
+
+
+def test_encoders_fitted_on_prepared_rows_give_the_same_vectors(spark, small):
+    """Several fits share the filled inputs and name counts of one table; each still learns from its own rows alone."""
+    monthly = stored_monthly(spark, small, fresh_dir())
+    earlier = monthly.where("date_block_num < 33")
+    expected = feature_pipeline_for(earlier, "keep").fit(earlier).transform(monthly)
+    prepared = prepared_rows(monthly)
+    vectors = fit_prepared(prepared.where("date_block_num < 33"), "keep").transform(prepared)
+    assert vectors.columns == expected.columns
+    assert vectors.count() == expected.count() > 0
+    assert vectors.exceptAll(expected).isEmpty()
